@@ -1,0 +1,36 @@
+"""Reference SQL statements of the reconciliation jobs, for testing.
+
+Each ``sql/<job>.sql`` file states what the job of the same name returns, as
+one DuckDB query over the tables registered as views under their own names.
+Reconciliation statements share the definitions in ``sql/_pipeline.sql``; they
+are written pair by pair, the plain way, so that the block-based Spark plans
+are checked against an independent formulation.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PIPELINE = "_pipeline.sql"
+
+
+def _read(name: str) -> str:
+    return resources.files("ledgermatch.plans").joinpath("sql", name).read_text()
+
+
+def statement_names() -> list[str]:
+    """Names of the jobs that have a reference statement."""
+    folder = resources.files("ledgermatch.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
+
+
+def reference_statement(name: str) -> str:
+    """The complete DuckDB statement for job ``name``."""
+    body = _read(f"{name}.sql").strip().rstrip(";")
+    if body.upper().startswith("WITH "):
+        return body
+    return _read(_PIPELINE).rstrip() + "\n" + body
+
+
+def all_statements() -> dict[str, str]:
+    return {n: reference_statement(n) for n in statement_names()}

@@ -1,0 +1 @@
+SELECT r.switch_record_id, r.bank_record_id, r.candidate_rank, r.date_distance, bc.candidate_count AS bank_candidate_count, r.bank_utr FROM ranked r JOIN b_counts bc USING (bank_record_id) WHERE r.switch_record_id IN (SELECT switch_record_id FROM ambiguous)

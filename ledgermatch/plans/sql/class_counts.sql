@@ -1,0 +1 @@
+SELECT detected_class, count(*) AS row_count FROM (SELECT detected_class FROM matches_f UNION ALL SELECT detected_class FROM exc_final) WHERE detected_class IS NOT NULL GROUP BY detected_class ORDER BY detected_class

@@ -1,0 +1 @@
+SELECT * FROM dup_exc

@@ -1,0 +1 @@
+SELECT utr FROM dup_keys

@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, utr, txn_id, record_id, settlement_date FROM s_dups UNION ALL SELECT 'BANK', utr, txn_id, record_id, settlement_date FROM b_dups

@@ -1,0 +1 @@
+SELECT count(*) AS bank_rows, CASE WHEN count(*) = 0 THEN 'BANK_INPUT_EMPTY' END AS file_level_alarm FROM bank_settlement

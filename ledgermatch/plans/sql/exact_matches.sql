@@ -1,0 +1 @@
+SELECT * FROM exact_m

@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, * FROM s_res UNION ALL SELECT 'BANK', * FROM b_res

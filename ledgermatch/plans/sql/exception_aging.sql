@@ -1,0 +1 @@
+SELECT DISTINCT settlement_date, CAST(DATE '2026-01-05' - settlement_date AS BIGINT) AS age_days, CASE WHEN DATE '2026-01-05' - settlement_date <= 1 THEN '0-1d' WHEN DATE '2026-01-05' - settlement_date <= 7 THEN '2-7d' ELSE '8d+' END AS aging_bucket FROM exc_raw

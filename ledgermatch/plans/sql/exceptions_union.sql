@@ -1,0 +1 @@
+SELECT * FROM exc_raw

@@ -1,0 +1 @@
+SELECT amount_minor, substring(counterparty, 1, 16) AS counterparty_prefix, settlement_date, CAST(sum(CASE WHEN side = 'S' THEN 1 ELSE 0 END) AS BIGINT) AS switch_rows, CAST(sum(CASE WHEN side = 'B' THEN 1 ELSE 0 END) AS BIGINT) AS bank_rows FROM (SELECT 'S' AS side, * FROM s_res UNION ALL SELECT 'B', * FROM b_res) WHERE amount_minor IS NOT NULL AND counterparty IS NOT NULL AND settlement_date IS NOT NULL GROUP BY ALL

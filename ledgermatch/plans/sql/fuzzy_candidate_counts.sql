@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, switch_record_id AS record_id, candidate_count FROM s_counts UNION ALL SELECT 'BANK', bank_record_id, candidate_count FROM b_counts

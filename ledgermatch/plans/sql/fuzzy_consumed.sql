@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, record_id FROM consumed_s UNION ALL SELECT 'BANK', record_id FROM consumed_b

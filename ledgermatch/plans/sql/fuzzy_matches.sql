@@ -1,0 +1 @@
+SELECT * FROM fuzzy_m

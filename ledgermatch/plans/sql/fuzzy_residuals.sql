@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, * FROM s_left UNION ALL SELECT 'BANK', * FROM b_left

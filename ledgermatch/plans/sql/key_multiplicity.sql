@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, record_id, utr, utr_count FROM s_dedup UNION ALL SELECT 'BANK', record_id, utr, utr_count FROM b_dedup

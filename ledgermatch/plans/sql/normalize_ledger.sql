@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, * FROM s UNION ALL SELECT 'BANK', * FROM b

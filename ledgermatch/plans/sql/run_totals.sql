@@ -1,0 +1 @@
+SELECT (SELECT count(*) FROM s) AS switch_rows, (SELECT count(*) FROM b) AS bank_rows, (SELECT count(*) FROM matches_f) AS match_rows, (SELECT count(*) FROM exc_final) AS exception_rows, CASE WHEN (SELECT count(*) FROM s) = 0 THEN 0.0 ELSE CAST((SELECT count(*) FROM matches_f) AS DOUBLE) / (SELECT count(*) FROM s) END AS match_rate

@@ -1,0 +1 @@
+SELECT 'SWITCH' AS side, * FROM switch_ledger UNION ALL SELECT 'BANK', * FROM bank_settlement
