@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
-from ledgermatch.operators import classify, duplicates, exact, fuzzy
+from ledgermatch.operators import classify, duplicates, fuzzy, scoring
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
+from ledgermatch.plans.run import run_reconcile, run_verify
+from ledgermatch.session import new_run_dir
+from ledgermatch.sources import results as io
 from ledgermatch.sources.ledgers import normalize, read_ledger, tag_side
 
 # Aging date of the exception queue in these jobs: the day after the last
@@ -245,3 +248,108 @@ def empty_input_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank.agg(F.count(F.lit(1)).alias("bank_rows")).select(
         "bank_rows", F.when(F.col("bank_rows") == 0, F.lit(R.BANK_INPUT_EMPTY)).alias("file_level_alarm")
     )
+
+
+# Whole runs and sinks ---------------------------------------------------------------
+
+
+def _reconciled_run_dir(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    out = new_run_dir(spark, job)
+    summary = run_reconcile(
+        spark, table_path(data_dir, SWITCH_TABLE), table_path(data_dir, BANK_TABLE), out, as_of=REPORT_AS_OF
+    )
+    return out, summary
+
+
+def reconcile_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile, write matches, exceptions and summary; return the summary."""
+    _, summary = _reconciled_run_dir(spark, data_dir, "reconcile")
+    return summary
+
+
+def verify_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile, then score the written outputs against the manifest; return the report."""
+    out, _ = _reconciled_run_dir(spark, data_dir, "verify")
+    return run_verify(spark, table_path(data_dir, MANIFEST_TABLE), out).report
+
+
+def sink_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write matches and exceptions, read them back and count rows per output."""
+    out = new_run_dir(spark, "results")
+    run = _run(spark, data_dir).persist()
+    try:
+        io.sink_results(run.matches, run.exceptions, out)
+    finally:
+        run.unpersist()
+    matches, exceptions = io.read_results(spark, out)
+    return (
+        matches.select(F.lit(io.MATCHES).alias("output"))
+        .unionByName(exceptions.select(F.lit(io.EXCEPTIONS).alias("output")))
+        .groupBy("output")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def sink_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary and verification report as JSON; return the summary read back."""
+    out, summary = _reconciled_run_dir(spark, data_dir, "reports")
+    run_verify(spark, table_path(data_dir, MANIFEST_TABLE), out)
+    return summary
+
+
+def scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest and the written outputs, reduced to (source, txn_id, class)."""
+    out, _ = _reconciled_run_dir(spark, data_dir, "scan")
+    manifest = spark.read.parquet(table_path(data_dir, MANIFEST_TABLE))
+    matches, exceptions = io.read_results(spark, out)
+    return (
+        manifest.select(F.lit("manifest").alias("source"), "txn_id", F.col("defect_class").alias("class"))
+        .unionByName(matches.select(F.lit("matches").alias("source"), "txn_id", F.col("detected_class").alias("class")))
+        .unionByName(
+            exceptions.select(F.lit("exceptions").alias("source"), "txn_id", F.col("detected_class").alias("class"))
+        )
+    )
+
+
+# Scoring --------------------------------------------------------------------------------
+
+
+def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, MANIFEST_TABLE))
+
+
+def _detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return scoring.detected_defects(run.matches, run.exceptions)
+
+
+def expected_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct labelled (txn_id, class) pairs."""
+    return scoring.expected_defects(_manifest(spark, data_dir))
+
+
+def detected_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct detected (txn_id, class) pairs of the run."""
+    return _detected(spark, data_dir)
+
+
+def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected, actual, true and false positives per class."""
+    return scoring.class_confusion(scoring.expected_defects(_manifest(spark, data_dir)), _detected(spark, data_dir))
+
+
+def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and precision per class."""
+    return scoring.class_precision_recall(class_confusion(spark, data_dir))
+
+
+def verification_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every labelled defect was found and nothing else."""
+    return scoring.verification_gate(class_precision_recall(spark, data_dir))
+
+
+def class_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled class against detected class, counted in transactions."""
+    return scoring.class_confusion_matrix(
+        scoring.expected_defects(_manifest(spark, data_dir)), _detected(spark, data_dir)
+    )

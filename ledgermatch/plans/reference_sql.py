@@ -25,11 +25,19 @@ def statement_names() -> list[str]:
 
 
 def reference_statement(name: str) -> str:
-    """The complete DuckDB statement for job ``name``."""
+    """The complete DuckDB statement for job ``name``.
+
+    A first line ``-- uses: _a, _b`` appends further shared definitions
+    (``sql/_a.sql``...) after the pipeline ones.
+    """
     body = _read(f"{name}.sql").strip().rstrip(";")
-    if body.upper().startswith("WITH "):
-        return body
-    return _read(_PIPELINE).rstrip() + "\n" + body
+    extra: list[str] = []
+    first, _, rest = body.partition("\n")
+    if first.startswith("-- uses:"):
+        extra = [x.strip() for x in first[len("-- uses:"):].split(",") if x.strip()]
+        body = rest
+    parts = [_read(_PIPELINE).rstrip()] + [_read(f"{x}.sql").rstrip() for x in extra]
+    return "\n".join(parts) + "\n" + body
 
 
 def all_statements() -> dict[str, str]:

@@ -1,0 +1,2 @@
+-- uses: _scoring
+SELECT defect_class, expected, actual, true_positives, false_positives FROM conf2 ORDER BY defect_class

@@ -1,0 +1 @@
+SELECT e.defect_class AS expected_class, d.defect_class AS detected_class, count(DISTINCT coalesce(e.txn_id, d.txn_id)) AS txn_count FROM (SELECT DISTINCT txn_id, defect_class FROM defect_manifest WHERE txn_id IS NOT NULL) e FULL OUTER JOIN (SELECT DISTINCT txn_id, detected_class AS defect_class FROM (SELECT txn_id, detected_class FROM matches_f UNION ALL SELECT txn_id, detected_class FROM exc_final) WHERE detected_class IS NOT NULL AND txn_id IS NOT NULL) d ON e.txn_id = d.txn_id GROUP BY ALL

@@ -1,0 +1,2 @@
+-- uses: _scoring
+SELECT defect_class, expected, actual, true_positives, false_positives, CAST(recall AS DOUBLE) AS recall, CAST(precision AS DOUBLE) AS precision FROM pr

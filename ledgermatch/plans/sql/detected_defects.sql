@@ -1,0 +1 @@
+SELECT DISTINCT txn_id, detected_class AS defect_class FROM (SELECT txn_id, detected_class FROM matches_f UNION ALL SELECT txn_id, detected_class FROM exc_final) WHERE detected_class IS NOT NULL

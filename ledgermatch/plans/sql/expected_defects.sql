@@ -1,0 +1 @@
+SELECT DISTINCT txn_id, defect_class FROM defect_manifest

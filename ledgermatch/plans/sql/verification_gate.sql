@@ -1,0 +1,2 @@
+-- uses: _scoring
+SELECT count(*) AS class_count, CAST(coalesce(sum(false_positives), 0) AS BIGINT) AS total_false_positives, coalesce(bool_and(recall = 1.0), true) AND coalesce(sum(false_positives), 0) = 0 AS passes FROM pr
