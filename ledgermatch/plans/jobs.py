@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
-from ledgermatch.operators import classify, duplicates, fuzzy, scoring
+from ledgermatch.operators import classify, duplicates, fuzzy, inject, scoring
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
 from ledgermatch.session import new_run_dir
@@ -353,3 +353,107 @@ def class_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.class_confusion_matrix(
         scoring.expected_defects(_manifest(spark, data_dir)), _detected(spark, data_dir)
     )
+
+
+# Labelled defect injection ----------------------------------------------------------
+
+# Seed of the injection jobs.
+INJECTION_SEED = 42
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, CLEAN_TABLE)).select(*inject.CLEAN_COLUMNS)
+
+
+def _assigned_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    quotas = inject.defect_quotas(clean.count())
+    return inject.split_views(inject.assign_defects(clean, quotas, INJECTION_SEED))
+
+
+def synthesize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic clean ledger as large as the trusted ledger."""
+    return inject.synthesize_ledger(spark, _clean(spark, data_dir).count(), INJECTION_SEED)
+
+
+def assign_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted ledger with seeded, disjoint defect classes at default rates."""
+    clean = _clean(spark, data_dir)
+    return inject.assign_defects(clean, inject.defect_quotas(clean.count()), INJECTION_SEED)
+
+
+def split_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch and bank views of the trusted ledger, no defects."""
+    return inject.split_views(_clean(spark, data_dir))
+
+
+def inject_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with missing-row defects applied."""
+    return inject.inject_missing(_assigned_views(spark, data_dir))
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with duplicate copies added."""
+    return inject.inject_duplicates(_assigned_views(spark, data_dir), INJECTION_SEED)
+
+
+def inject_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with bank amounts raised for amount-mismatch transactions."""
+    return inject.inject_amount_mismatch(_assigned_views(spark, data_dir))
+
+
+def inject_status_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with switch statuses set to FAILED for status-mismatch transactions."""
+    return inject.inject_status_mismatch(_assigned_views(spark, data_dir))
+
+
+def inject_late_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with bank dates moved for late-settlement transactions."""
+    return inject.inject_late_settlement(_assigned_views(spark, data_dir))
+
+
+def inject_mangled_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with bank references damaged for mangled-reference transactions."""
+    return inject.inject_mangled_reference(_assigned_views(spark, data_dir))
+
+
+def build_defect_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of the defects injected into the trusted ledger."""
+    clean = _clean(spark, data_dir)
+    assigned = inject.assign_defects(clean, inject.defect_quotas(clean.count()), INJECTION_SEED)
+    return inject.defect_manifest(assigned, INJECTION_SEED)
+
+
+def _generate_and_write(spark: SparkSession, data_dir: str, job: str) -> tuple[inject.LabelledLedgers, dict[str, str]]:
+    labelled = inject.generate_labelled(spark, _clean(spark, data_dir), seed=INJECTION_SEED)
+    out = new_run_dir(spark, job)
+    paths = inject.write_dataset(labelled, f"{out}/input", f"{out}/oracle")
+    return labelled, paths
+
+
+def generate_labelled_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write damaged views and labels of the trusted ledger; return counts per class."""
+    labelled, paths = _generate_and_write(spark, data_dir, "generate")
+    return inject.class_counts(spark, spark.read.parquet(paths["manifest"]))
+
+
+def sink_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the labelled dataset, read it back and check each part is key-sorted."""
+    _, paths = _generate_and_write(spark, data_dir, "dataset")
+    checks = [
+        inject.sorted_in_files(spark, paths["switch"], ["record_id"]).select(F.lit("switch").alias("dataset"), "*"),
+        inject.sorted_in_files(spark, paths["bank"], ["record_id"]).select(F.lit("bank").alias("dataset"), "*"),
+        inject.sorted_in_files(spark, paths["manifest"], ["txn_id", "defect_class"]).select(
+            F.lit("manifest").alias("dataset"), "*"
+        ),
+    ]
+    return checks[0].unionByName(checks[1]).unionByName(checks[2])
+
+
+def demo_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inject defects into the trusted ledger, reconcile the damaged views and
+    score the detections: per-class recall and precision of the round trip."""
+    _, paths = _generate_and_write(spark, data_dir, "demo")
+    out = paths["switch"].rsplit("/", 2)[0] + "/output"
+    run_reconcile(spark, paths["switch"], paths["bank"], out, as_of=REPORT_AS_OF)
+    return run_verify(spark, paths["manifest"], out).metrics
