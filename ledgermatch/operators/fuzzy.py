@@ -121,8 +121,9 @@ class FuzzyResolution:
     """Per-record outcome of the fuzzy pass.
 
     switch: switch residual rows with ``candidate_count`` and ``top`` (the
-        rank-1 candidate: bank record id, reference, txn id, date, distance and
-        that bank record's own candidate count), NULL when there is none.
+        rank-1 candidate: distance, bank record id, reference, txn id, date,
+        currency and that bank record's own candidate count), NULL when there
+        is none.
     bank: bank residual rows with ``candidate_count``.
     """
 
@@ -138,7 +139,7 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
     switch_blocks = s.where(_valid(s)).groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("rows"))
     bank_blocks = b.where(_valid(b)).groupBy(*BLOCK).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min(F.struct("record_id", "utr", "txn_id", "settlement_date")).alias("first"),
+        F.min(F.struct("record_id", "utr", "txn_id", "settlement_date", "currency")).alias("first"),
     )
 
     def reach(blocks: DataFrame, carry: list[str]) -> DataFrame:
@@ -163,6 +164,7 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
         F.col("first.utr").alias("utr"),
         F.col("first.txn_id").alias("txn_id"),
         F.col("first.settlement_date").alias("settlement_date"),
+        F.col("first.currency").alias("currency"),
         F.coalesce(F.col("candidate_count"), F.lit(0)).cast("bigint").alias("candidate_count"),
     )
     switch_view = (

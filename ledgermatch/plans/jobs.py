@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch.operators import classify, duplicates, fuzzy, inject, scoring
+from ledgermatch.plans import reports
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
 from ledgermatch.session import new_run_dir
@@ -457,3 +458,53 @@ def demo_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = paths["switch"].rsplit("/", 2)[0] + "/output"
     run_reconcile(spark, paths["switch"], paths["bank"], out, as_of=REPORT_AS_OF)
     return run_verify(spark, paths["manifest"], out).metrics
+
+
+# Operational reports ---------------------------------------------------------------------
+
+
+def exception_backlog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exception queue size per class, severity and age bucket."""
+    return reports.exception_backlog_summary(_run(spark, data_dir).exceptions)
+
+
+def daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of switch rows matched, per switch settlement day."""
+    s, b = _ledgers(spark, data_dir)
+    run = reconcile(s, b, as_of=REPORT_AS_OF)
+    return reports.daily_match_rate(s, run.matches)
+
+
+def missing_value_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total amount of missing records per class and currency."""
+    return reports.missing_value_by_currency(_run(spark, data_dir))
+
+
+def currency_disagreeing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose sides carry different currencies."""
+    return reports.currency_disagreeing_matches(_run(spark, data_dir))
+
+
+def settlement_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of settlement-day differences over exact pairs."""
+    return reports.settlement_lag_histogram(_run(spark, data_dir).exact_pairs)
+
+
+def match_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records matched twice or both matched and excepted (all zero when sound)."""
+    run = _run(spark, data_dir)
+    return reports.match_integrity_check(run.matches, run.exceptions)
+
+
+def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every ledger record: matched, excepted (by class) or unreported."""
+    s, b = _ledgers(spark, data_dir)
+    run = reconcile(s, b, as_of=REPORT_AS_OF)
+    return reports.record_outcomes(s, b, run.matches, run.exceptions)
+
+
+def top_counterparties_by_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty switch counterparties named in the most exceptions."""
+    s, b = _ledgers(spark, data_dir)
+    run = reconcile(s, b, as_of=REPORT_AS_OF)
+    return reports.top_counterparties_by_exceptions(s, run.exceptions)

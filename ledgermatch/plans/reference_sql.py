@@ -31,6 +31,8 @@ def reference_statement(name: str) -> str:
     (``sql/_a.sql``...) after the pipeline ones.
     """
     body = _read(f"{name}.sql").strip().rstrip(";")
+    if body.upper().startswith("WITH "):
+        return body
     extra: list[str] = []
     first, _, rest = body.partition("\n")
     if first.startswith("-- uses:"):

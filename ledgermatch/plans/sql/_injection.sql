@@ -1,0 +1,54 @@
+-- Defect injection stated with one global ranking by the seeded hash (seed 42,
+-- default rate 0.005 for every class, classes cut in their fixed order).
+, inj_clean AS (
+    SELECT txn_id, utr, amount_minor, currency, status, counterparty, txn_time, settlement_date FROM clean_ledger
+),
+inj_q AS (SELECT CAST(floor(count(*) * CAST(0.005 AS DOUBLE)) AS BIGINT) AS q FROM inj_clean),
+inj_ranked AS (
+    SELECT c.*, row_number() OVER (
+        ORDER BY CAST('0x' || substr(md5('42:defect:' || CAST(c.txn_id AS VARCHAR)), 1, 15) AS BIGINT), c.txn_id
+    ) AS rk
+    FROM inj_clean c
+),
+inj_assigned AS (
+    SELECT txn_id, utr, amount_minor, currency, status, counterparty, txn_time, settlement_date,
+           CASE WHEN rk <= q THEN 'MISSING_IN_BANK'
+                WHEN rk <= 2 * q THEN 'MISSING_IN_SWITCH'
+                WHEN rk <= 3 * q THEN 'DUPLICATE'
+                WHEN rk <= 4 * q THEN 'AMOUNT_MISMATCH'
+                WHEN rk <= 5 * q THEN 'STATUS_MISMATCH'
+                WHEN rk <= 6 * q THEN 'LATE_SETTLEMENT'
+                WHEN rk <= 7 * q THEN 'REFERENCE_MANGLED' END AS defect_class
+    FROM inj_ranked, inj_q
+),
+inj_coin AS (
+    SELECT txn_id,
+           CASE WHEN CAST('0x' || substr(md5('42:duplicate_side:' || CAST(txn_id AS VARCHAR)), 1, 15) AS BIGINT) % 2 = 0
+                THEN 'SWITCH' ELSE 'BANK' END AS dup_side
+    FROM inj_clean
+),
+inj_views AS (
+    SELECT 'SWITCH' AS side, 'S-' || printf('%012d', txn_id) AS record_id, txn_id, utr, amount_minor, currency,
+           status, counterparty, txn_time, settlement_date, defect_class
+    FROM inj_assigned
+    UNION ALL
+    SELECT 'BANK', 'B-' || printf('%012d', txn_id), txn_id, utr, amount_minor, currency,
+           status, counterparty, txn_time, settlement_date, defect_class
+    FROM inj_assigned
+),
+inj_manifest AS (
+    SELECT a.txn_id, a.defect_class,
+           CASE a.defect_class WHEN 'MISSING_IN_BANK' THEN 'BANK' WHEN 'MISSING_IN_SWITCH' THEN 'SWITCH'
+                WHEN 'DUPLICATE' THEN c.dup_side WHEN 'AMOUNT_MISMATCH' THEN 'BANK'
+                WHEN 'STATUS_MISMATCH' THEN 'SWITCH' WHEN 'LATE_SETTLEMENT' THEN 'BANK' ELSE 'BANK' END AS side,
+           CASE a.defect_class WHEN 'MISSING_IN_BANK' THEN 'bank row removed'
+                WHEN 'MISSING_IN_SWITCH' THEN 'switch row removed'
+                WHEN 'DUPLICATE' THEN CASE WHEN c.dup_side = 'SWITCH' THEN 'duplicate row on switch side'
+                                           ELSE 'duplicate row on bank side' END
+                WHEN 'AMOUNT_MISMATCH' THEN 'bank amount increased by 1'
+                WHEN 'STATUS_MISMATCH' THEN 'switch status changed to FAILED'
+                WHEN 'LATE_SETTLEMENT' THEN 'bank settlement date shifted +1 day'
+                ELSE 'bank UTR case-shifted or truncated' END AS detail
+    FROM inj_assigned a JOIN inj_coin c USING (txn_id)
+    WHERE a.defect_class IS NOT NULL
+)

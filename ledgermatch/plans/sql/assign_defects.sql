@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT txn_id, utr, amount_minor, currency, status, counterparty, txn_time, settlement_date, defect_class FROM inj_assigned

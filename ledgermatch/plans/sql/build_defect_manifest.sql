@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT txn_id, defect_class, side, detail FROM inj_manifest

@@ -1,0 +1 @@
+SELECT m.switch_record_id, m.bank_record_id, x.currency AS switch_currency, y.currency AS bank_currency, x.amount_minor, m.match_reason FROM matches_f m JOIN s x ON x.record_id = m.switch_record_id JOIN b y ON y.record_id = m.bank_record_id WHERE x.currency <> y.currency

@@ -1,0 +1 @@
+SELECT x.settlement_date, count(*) AS switch_rows, count(m.switch_record_id) AS matched_rows, CAST(count(m.switch_record_id) AS DOUBLE) / count(*) AS match_rate FROM s x LEFT JOIN (SELECT DISTINCT switch_record_id FROM matches_f) m ON m.switch_record_id = x.record_id GROUP BY x.settlement_date

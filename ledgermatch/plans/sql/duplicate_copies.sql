@@ -1,0 +1 @@
+SELECT x.side, x.utr, x.copies, x.record_ids, CAST(coalesce(o.n, 0) AS BIGINT) AS other_side_rows FROM (SELECT 'SWITCH' AS side, utr, count(*) AS copies, list_sort(list_distinct(list(record_id))) AS record_ids FROM s GROUP BY utr HAVING count(*) > 1 UNION ALL SELECT 'BANK', utr, count(*), list_sort(list_distinct(list(record_id))) FROM b GROUP BY utr HAVING count(*) > 1) x LEFT JOIN (SELECT 'SWITCH' AS side, utr, count(*) AS n FROM b WHERE utr IS NOT NULL GROUP BY utr UNION ALL SELECT 'BANK', utr, count(*) FROM s WHERE utr IS NOT NULL GROUP BY utr) o ON o.side = x.side AND o.utr = x.utr

@@ -1,0 +1 @@
+SELECT exception_class, severity, aging_bucket, count(*) AS exception_rows FROM exc_final GROUP BY ALL

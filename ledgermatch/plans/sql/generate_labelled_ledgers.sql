@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT k.defect_class, CAST(count(m.txn_id) AS BIGINT) AS defect_count FROM (VALUES ('MISSING_IN_BANK'), ('MISSING_IN_SWITCH'), ('DUPLICATE'), ('AMOUNT_MISMATCH'), ('STATUS_MISMATCH'), ('LATE_SETTLEMENT'), ('REFERENCE_MANGLED')) k(defect_class) LEFT JOIN inj_manifest m USING (defect_class) GROUP BY k.defect_class

@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT side, record_id, txn_id, utr, CASE WHEN side = 'BANK' AND defect_class = 'AMOUNT_MISMATCH' THEN amount_minor + 1 ELSE amount_minor END AS amount_minor, currency, status, counterparty, txn_time, settlement_date, defect_class FROM inj_views

@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT * FROM inj_views UNION ALL SELECT v.side, v.record_id || '-DUP', v.txn_id, v.utr, v.amount_minor, v.currency, v.status, v.counterparty, v.txn_time, v.settlement_date, v.defect_class FROM inj_views v JOIN inj_coin c USING (txn_id) WHERE v.defect_class = 'DUPLICATE' AND v.side = c.dup_side

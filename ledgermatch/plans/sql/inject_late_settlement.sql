@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT side, record_id, txn_id, utr, amount_minor, currency, status, counterparty, txn_time, CASE WHEN side = 'BANK' AND defect_class = 'LATE_SETTLEMENT' THEN CAST(settlement_date + 1 AS DATE) ELSE settlement_date END AS settlement_date, defect_class FROM inj_views

@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT side, record_id, txn_id, CASE WHEN side = 'BANK' AND defect_class = 'REFERENCE_MANGLED' THEN (CASE WHEN txn_id % 2 = 0 THEN lower(utr) ELSE left(utr, greatest(length(utr) - 4, 0)) END) ELSE utr END AS utr, amount_minor, currency, status, counterparty, txn_time, settlement_date, defect_class FROM inj_views

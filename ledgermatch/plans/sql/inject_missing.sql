@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT * FROM inj_views WHERE NOT ((side = 'BANK' AND defect_class IS NOT DISTINCT FROM 'MISSING_IN_BANK') OR (side = 'SWITCH' AND defect_class IS NOT DISTINCT FROM 'MISSING_IN_SWITCH'))

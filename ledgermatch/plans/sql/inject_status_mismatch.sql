@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT side, record_id, txn_id, utr, amount_minor, currency, CASE WHEN side = 'SWITCH' AND defect_class = 'STATUS_MISMATCH' THEN 'FAILED' ELSE status END AS status, counterparty, txn_time, settlement_date, defect_class FROM inj_views

@@ -1,0 +1 @@
+SELECT (SELECT count(*) FROM (SELECT switch_record_id FROM matches_f GROUP BY 1 HAVING count(*) > 1)) AS switch_multi_matched, (SELECT count(*) FROM (SELECT bank_record_id FROM matches_f GROUP BY 1 HAVING count(*) > 1)) AS bank_multi_matched, (SELECT count(*) FROM ((SELECT 'S' AS side, switch_record_id AS rid FROM matches_f UNION SELECT 'B', bank_record_id FROM matches_f) INTERSECT (SELECT 'S', switch_record_id FROM exc_final WHERE switch_record_id IS NOT NULL UNION SELECT 'B', bank_record_id FROM exc_final WHERE bank_record_id IS NOT NULL))) AS matched_and_excepted

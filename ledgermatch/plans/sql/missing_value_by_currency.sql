@@ -1,0 +1 @@
+SELECT e.exception_class, r.currency, count(*) AS exception_rows, CAST(sum(r.amount_minor) AS BIGINT) AS amount_minor_total FROM exc_final e JOIN (SELECT 'MISSING_IN_BANK' AS cls, record_id, currency, amount_minor FROM s UNION ALL SELECT 'MISSING_IN_SWITCH', record_id, currency, amount_minor FROM b) r ON r.cls = e.exception_class AND r.record_id = CASE WHEN e.exception_class = 'MISSING_IN_BANK' THEN e.switch_record_id ELSE e.bank_record_id END WHERE e.exception_class IN ('MISSING_IN_BANK', 'MISSING_IN_SWITCH') GROUP BY ALL

@@ -1,0 +1 @@
+SELECT i.side, i.record_id, CASE WHEN EXISTS (SELECT 1 FROM matches_f m WHERE (i.side = 'SWITCH' AND m.switch_record_id = i.record_id) OR (i.side = 'BANK' AND m.bank_record_id = i.record_id)) THEN 'MATCHED' ELSE coalesce((SELECT min(e.exception_class) FROM exc_final e WHERE (i.side = 'SWITCH' AND e.switch_record_id = i.record_id) OR (i.side = 'BANK' AND e.bank_record_id = i.record_id)), 'UNREPORTED') END AS outcome FROM (SELECT DISTINCT 'SWITCH' AS side, record_id FROM s UNION SELECT DISTINCT 'BANK', record_id FROM b) i

@@ -1,0 +1 @@
+SELECT CAST(bank_settlement_date - switch_settlement_date AS BIGINT) AS lag_days, count(*) AS pairs FROM pairs GROUP BY ALL

@@ -1,0 +1,2 @@
+-- uses: _injection
+SELECT side, record_id, txn_id, utr, amount_minor, currency, status, counterparty, txn_time, settlement_date, CAST(NULL AS VARCHAR) AS defect_class FROM inj_views

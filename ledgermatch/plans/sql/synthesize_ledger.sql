@@ -1,0 +1,18 @@
+WITH ids AS (SELECT range AS id FROM range(1, (SELECT count(*) FROM clean_ledger) + 1)),
+h AS (
+    SELECT id,
+           CAST('0x' || substr(md5('42:txn_time:' || CAST(id AS VARCHAR)), 1, 15) AS BIGINT) AS ht,
+           CAST('0x' || substr(md5('42:amount:' || CAST(id AS VARCHAR)), 1, 15) AS BIGINT) AS ha,
+           CAST('0x' || substr(md5('42:currency:' || CAST(id AS VARCHAR)), 1, 15) AS BIGINT) AS hc
+    FROM ids
+),
+t AS (SELECT *, TIMESTAMP '2024-01-01 08:00:00' + to_seconds(73 * id + ht % 60) AS ts FROM h)
+SELECT id AS txn_id,
+       'UTR-' || printf('%08X', 42) || '-' || printf('%09d', id) || '-CHK' || printf('%06d', (id * 7919) % 1000000) AS utr,
+       CAST(100 + ha % 499900 AS BIGINT) AS amount_minor,
+       CASE WHEN hc % 4 = 0 THEN 'USD' ELSE 'INR' END AS currency,
+       'SETTLED' AS status,
+       'CP' || printf('%012d', id) || '-PAYMENTS' AS counterparty,
+       ts AS txn_time,
+       CAST(ts AS DATE) AS settlement_date
+FROM t

@@ -1,0 +1 @@
+SELECT CAST(row_number() OVER (ORDER BY exception_rows DESC, counterparty) AS INTEGER) AS rank, counterparty, exception_rows FROM (SELECT c.counterparty, count(*) AS exception_rows FROM exc_final e JOIN (SELECT DISTINCT record_id, counterparty FROM s) c ON c.record_id = e.switch_record_id WHERE c.counterparty IS NOT NULL GROUP BY 1) ORDER BY exception_rows DESC, counterparty LIMIT 20
