@@ -21,6 +21,7 @@ from ledgermatch.operators import classify, duplicates, fuzzy, inject, scoring
 from ledgermatch.plans import reports
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
+from ledgermatch import streaming as stream
 from ledgermatch.session import new_run_dir
 from ledgermatch.sources import results as io
 from ledgermatch.sources.ledgers import normalize, read_ledger, tag_side
@@ -508,3 +509,51 @@ def top_counterparties_by_exceptions(spark: SparkSession, data_dir: str) -> Data
     s, b = _ledgers(spark, data_dir)
     run = reconcile(s, b, as_of=REPORT_AS_OF)
     return reports.top_counterparties_by_exceptions(s, run.exceptions)
+
+
+# Continuous and daily reconciliation -------------------------------------------------------
+
+# Days that land one at a time in the daily job, after an initial load of
+# everything earlier.
+LANDING_DAYS = 7
+
+
+def streaming_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the switch ledger's files against the bank table; return the final matches."""
+    out = new_run_dir(spark, "stream")
+    matches, _ = stream.streaming_reconcile(
+        spark,
+        data_dir,
+        table_path(data_dir, BANK_TABLE),
+        out,
+        file_glob=f"{SWITCH_TABLE}*.parquet",
+        as_of=REPORT_AS_OF,
+    )
+    return matches
+
+
+def incremental_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all but the last days at once, then land each remaining settlement
+    day in turn, carrying open items forward; return the per-landing summary."""
+    s, b = _ledgers(spark, data_dir)
+    day_rows = (
+        s.select("settlement_date").unionByName(b.select("settlement_date")).where(F.col("settlement_date").isNotNull())
+        .distinct()
+        .orderBy("settlement_date")
+        .collect()
+    )
+    days = [str(r[0]) for r in day_rows]
+    daily = stream.DailyReconciler(new_run_dir(spark, "daily"), as_of=REPORT_AS_OF)
+    if not days:
+        daily.land(spark, REPORT_AS_OF, s, b, None)
+        return daily.landing_summary(spark, [REPORT_AS_OF])
+    split = max(len(days) - LANDING_DAYS, 1)
+    first = days[split - 1]
+    early = F.col("settlement_date").isNull() | (F.col("settlement_date") <= F.lit(first).cast("date"))
+    daily.land(spark, first, s.where(early), b.where(early), None)
+    previous = first
+    for day in days[split:]:
+        on_day = F.col("settlement_date") == F.lit(day).cast("date")
+        daily.land(spark, day, s.where(on_day), b.where(on_day), previous)
+        previous = day
+    return daily.landing_summary(spark, [first, *days[split:]])
