@@ -1,0 +1,62 @@
+"""Every job against its reference statement, evaluated by DuckDB on the same tables.
+
+The reference statements are written pair by pair, the plain way; the Spark
+jobs use the block-based plans. Both must return the same bag of rows.
+"""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+
+import duckdb
+import pytest
+
+from ledgermatch.plans import jobs
+from ledgermatch.plans.reference_sql import reference_statement, statement_names
+from tests.conftest import data_dir
+
+TABLES = ["switch_ledger", "bank_settlement", "defect_manifest", "clean_ledger"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+def _bag(rows):
+    return collections.Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+def _duck(folder: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", statement_names())
+def test_job_equals_reference_statement(spark, name, folder):
+    path = data_dir(folder)
+    df = getattr(jobs, name)(spark, path)
+    got = [tuple(r) for r in df.collect()]
+    res = _duck(path).execute(reference_statement(name))
+    want = res.fetchall()
+    assert df.columns == [c[0] for c in res.description]
+    assert _bag(got) == _bag(want)
+
+
+def test_every_statement_has_a_job():
+    for name in statement_names():
+        assert callable(getattr(jobs, name))
+
+
+def test_dates_compare_as_dates():
+    # Guards the normalizer of the comparison above: dates must not be turned into strings.
+    assert _norm(dt.date(2024, 1, 1)) == dt.date(2024, 1, 1)
