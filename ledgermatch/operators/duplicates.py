@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
-from ledgermatch.operators.keyed import key_groups
+from ledgermatch.operators.keyed import DUPLICATE_KEY, key_groups, of_kind
 
 
 def key_multiplicity(ledger: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def key_multiplicity(ledger: DataFrame) -> DataFrame:
 def duplicate_keys(keyed: DataFrame) -> DataFrame:
     """Distinct references repeated on either side (NULL once if any side repeats it)."""
     return (
-        keyed.where((F.col("s_n") > 1) | (F.col("b_n") > 1))
+        of_kind(keyed, DUPLICATE_KEY)
         .select(F.when(F.col("s_n") > 1, F.col("s_utr")).otherwise(F.col("b_utr")).alias("utr"))
         .distinct()
     )
@@ -64,7 +64,7 @@ def duplicate_exceptions(keyed: DataFrame) -> DataFrame:
     b_dup = F.col("b_n") > 1
     switch_utr = F.when(s_dup, F.col("s_utr"))
     bank_utr = F.when(b_dup, F.col("b_utr"))
-    return keyed.where(s_dup | b_dup).select(
+    return of_kind(keyed, DUPLICATE_KEY).select(
         F.coalesce(F.when(s_dup, F.col("s_txn_id")), F.when(b_dup, F.col("b_txn_id"))).alias("txn_id"),
         F.when(s_dup, F.col("s_record_id")).alias("switch_record_id"),
         F.when(b_dup, F.col("b_record_id")).alias("bank_record_id"),

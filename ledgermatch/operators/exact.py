@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch.functions.expressions import differs
-from ledgermatch.operators.keyed import side_rows
+from ledgermatch.operators.keyed import (
+    BANK_ONLY_KEY,
+    MATCH_KEY,
+    MISMATCH_KEY,
+    PAIR_KINDS,
+    SWITCH_ONLY_KEY,
+    of_kind,
+    side_rows,
+)
 
 PAIR_FIELDS = ["record_id", "txn_id", "utr", "amount_minor", "status", "counterparty", "settlement_date"]
 
@@ -65,24 +73,25 @@ def exact_pairs(keyed: DataFrame) -> DataFrame:
     for name in EXACT_PAIR_COLUMNS:
         side, field = name.split("_", 1)
         cols.append(F.col(src[side] + field).alias(name))
-    return keyed.where((F.col("s_n") == 1) & (F.col("b_n") == 1)).select(*cols)
+    return of_kind(keyed, *PAIR_KINDS).select(*cols)
 
 
-def _agree(pairs: DataFrame) -> F.Column:
-    return (
-        (F.col("switch_amount_minor") == F.col("bank_amount_minor"))
-        & (F.col("switch_status") == F.col("bank_status"))
-        & (F.col("switch_settlement_date") == F.col("bank_settlement_date"))
-    )
+def _pair_view(keyed: DataFrame, kind: str) -> DataFrame:
+    src = {"switch": "s_", "bank": "b_"}
+    cols = []
+    for name in EXACT_PAIR_COLUMNS:
+        side, field = name.split("_", 1)
+        cols.append(F.col(src[side] + field).alias(name))
+    return of_kind(keyed, kind).select(*cols)
 
 
-def exact_matches(pairs: DataFrame) -> DataFrame:
+def exact_matches(keyed: DataFrame) -> DataFrame:
     """Pairs whose amount, status and settlement date are all present and equal.
 
     Currency, counterparty, time and transaction id are not compared. Values
     in the output come from the switch row.
     """
-    return pairs.where(_agree(pairs)).select(
+    return _pair_view(keyed, MATCH_KEY).select(
         "switch_txn_id",
         "bank_txn_id",
         F.col("switch_txn_id").alias("txn_id"),
@@ -100,7 +109,7 @@ def exact_matches(pairs: DataFrame) -> DataFrame:
     )
 
 
-def exact_exceptions(pairs: DataFrame) -> DataFrame:
+def exact_exceptions(keyed: DataFrame) -> DataFrame:
     """Pairs that definitely disagree, one class each: amount, then status, then date.
 
     A field only proves a disagreement when both sides carry it, so a pair
@@ -108,7 +117,6 @@ def exact_exceptions(pairs: DataFrame) -> DataFrame:
     """
     amount = differs("switch_amount_minor", "bank_amount_minor")
     status = differs("switch_status", "bank_status")
-    late = differs("switch_settlement_date", "bank_settlement_date")
     cls = (
         F.when(amount, F.lit(R.AMOUNT_MISMATCH))
         .when(status, F.lit(R.STATUS_MISMATCH))
@@ -119,7 +127,7 @@ def exact_exceptions(pairs: DataFrame) -> DataFrame:
         .when(status, F.lit(R.STATUS_DETAIL))
         .otherwise(F.lit(R.LATE_DETAIL))
     )
-    return pairs.where(amount | status | late).select(
+    return _pair_view(keyed, MISMATCH_KEY).select(
         F.col("switch_txn_id").alias("txn_id"),
         "switch_record_id",
         "bank_record_id",
@@ -138,6 +146,6 @@ def exact_residuals(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row is left when its reference occurs once on its own side and not at
     all on the other; a lone NULL reference therefore stays.
     """
-    switch = side_rows(keyed.where((F.col("s_n") == 1) & F.col("b_n").isNull()), "s_")
-    bank = side_rows(keyed.where((F.col("b_n") == 1) & F.col("s_n").isNull()), "b_")
+    switch = side_rows(of_kind(keyed, SWITCH_ONLY_KEY), "s_")
+    bank = side_rows(of_kind(keyed, BANK_ONLY_KEY), "b_")
     return switch, bank

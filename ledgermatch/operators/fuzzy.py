@@ -74,8 +74,7 @@ def candidate_pairs(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRu
     day offset in the band, so the join is a plain hash/sort-merge join on
     ``(amount, prefix, day)`` rather than a nested loop.
     """
-    s = _with_prefix(switch_res, rules)
-    s = s.where(_valid(s)).select(
+    s = _with_prefix(switch_res, rules).select(
         F.col("record_id").alias("switch_record_id"),
         F.col("txn_id").alias("switch_txn_id"),
         F.col("utr").alias("switch_utr"),
@@ -86,8 +85,7 @@ def candidate_pairs(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRu
         F.col("settlement_date").alias("switch_settlement_date"),
         F.explode(_offsets(rules)).alias("offset"),
     ).withColumn("probe_date", F.date_add("switch_settlement_date", F.col("offset")))
-    b = _with_prefix(bank_res, rules)
-    b = b.where(_valid(b)).select(
+    b = _with_prefix(bank_res, rules).select(
         F.col("record_id").alias("bank_record_id"),
         F.col("txn_id").alias("bank_txn_id"),
         F.col("utr").alias("bank_utr"),
@@ -120,44 +118,67 @@ def ranked_candidates(candidates: DataFrame) -> DataFrame:
 class FuzzyResolution:
     """Per-record outcome of the fuzzy pass.
 
-    switch: switch residual rows with ``candidate_count`` and ``top`` (the
-        rank-1 candidate: distance, bank record id, reference, txn id, date,
-        currency and that bank record's own candidate count), NULL when there
-        is none.
-    bank: bank residual rows with ``candidate_count``.
+    records: every residual row of both sides with ``side``,
+        ``candidate_count`` and, for switch rows, ``top``: the rank-1 candidate
+        (distance, bank record id, reference, txn id, date, currency and that
+        bank record's own candidate count), NULL when there is none.
     """
 
-    switch: DataFrame
-    bank: DataFrame
+    records: DataFrame
 
+    @property
+    def switch(self) -> DataFrame:
+        """Switch residual rows with ``candidate_count`` and ``top``."""
+        return self.records.where(F.col("side") == R.SWITCH).drop("side")
+
+    @property
+    def bank(self) -> DataFrame:
+        """Bank residual rows with ``candidate_count``."""
+        return self.records.where(F.col("side") == R.BANK).drop("side", "top")
 
-def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules()) -> FuzzyResolution:
-    """Decide every residual record of both sides without forming pairs."""
-    s = _with_prefix(switch_res, rules)
-    b = _with_prefix(bank_res, rules)
 
-    switch_blocks = s.where(_valid(s)).groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("rows"))
-    bank_blocks = b.where(_valid(b)).groupBy(*BLOCK).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.struct("record_id", "utr", "txn_id", "settlement_date", "currency")).alias("first"),
+def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules()) -> FuzzyResolution:
+    """Decide every residual record of both sides without forming pairs.
+
+    Four shuffles, all of block summaries except the last: (1) both sides'
+    rows are counted per block in one aggregate, which also keeps each block's
+    lowest bank record; (2) switch block sizes are spread over the band and
+    summed into each bank block's candidate count; (3) bank block sizes and
+    lowest records (with that candidate count) are spread over the band and
+    reduced into each switch block's candidate count and rank-1 candidate;
+    (4) the rows are joined to the summary of their own block. Rows with a
+    NULL amount, prefix or date form blocks with a NULL key, which never join
+    (and are not filtered out, so the optimizer has no one-sided filter to
+    push into the keyed join below).
+    """
+    cols = list(switch_res.columns)
+    rows = (
+        _with_prefix(switch_res, rules).withColumn("side", F.lit(R.SWITCH))
+        .unionByName(_with_prefix(bank_res, rules).withColumn("side", F.lit(R.BANK)))
+    )
+    is_switch = F.col("side") == R.SWITCH
+    blocks = rows.groupBy(*BLOCK).agg(
+        F.count(F.when(is_switch, F.lit(1))).alias("switch_rows"),
+        F.count(F.when(~is_switch, F.lit(1))).alias("bank_rows"),
+        F.min(F.when(~is_switch, F.struct("record_id", "utr", "txn_id", "settlement_date", "currency"))).alias("first"),
     )
 
-    def reach(blocks: DataFrame, carry: list[str]) -> DataFrame:
-        # Copy each block to every day within its band: keyed by (amount,
-        # prefix, day), the result describes what a record on that day sees.
-        return blocks.select(
+    def reach(df: DataFrame, carry: list[str]) -> DataFrame:
+        # Copy each block summary to every day within its band: keyed by
+        # (amount, prefix, day), it describes what a record on that day sees.
+        return df.select(
             "amount_minor",
             "cp_prefix",
             F.explode(_offsets(rules)).alias("offset"),
             "settlement_date",
-            "rows",
             *carry,
         ).withColumn("settlement_date", F.date_add("settlement_date", F.col("offset")))
 
-    # Candidate count of every bank block: switch rows within its band.
-    bank_counts = reach(switch_blocks, []).groupBy(*BLOCK).agg(F.sum("rows").alias("candidate_count"))
-
-    bank_blocks = bank_blocks.join(bank_counts, BLOCK, "left")
+    bank_view = (
+        reach(blocks.where(F.col("switch_rows") > 0), ["switch_rows"])
+        .groupBy(*BLOCK)
+        .agg(F.sum("switch_rows").alias("bank_candidates"))
+    )
     top = F.struct(
         F.abs(F.col("offset")).cast("bigint").alias("date_distance"),
         F.col("first.record_id").alias("record_id"),
@@ -165,25 +186,25 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
         F.col("first.txn_id").alias("txn_id"),
         F.col("first.settlement_date").alias("settlement_date"),
         F.col("first.currency").alias("currency"),
-        F.coalesce(F.col("candidate_count"), F.lit(0)).cast("bigint").alias("candidate_count"),
+        F.coalesce(F.col("bank_candidates"), F.lit(0)).cast("bigint").alias("candidate_count"),
     )
     switch_view = (
-        reach(bank_blocks, ["first", "candidate_count"])
-        .select(*BLOCK, "rows", top.alias("top"))
+        reach(blocks.where(F.col("bank_rows") > 0).join(bank_view, BLOCK, "left"), ["bank_rows", "first", "bank_candidates"])
+        .select(*BLOCK, "bank_rows", top.alias("top"))
         .groupBy(*BLOCK)
-        .agg(F.sum("rows").alias("candidate_count"), F.min("top").alias("top"))
+        .agg(F.sum("bank_rows").alias("switch_candidates"), F.min("top").alias("top"))
     )
-
-    switch_out = s.join(switch_view, BLOCK, "left").select(
-        *switch_res.columns,
-        F.coalesce(F.col("candidate_count"), F.lit(0)).cast("bigint").alias("candidate_count"),
-        "top",
-    )
-    bank_out = b.join(bank_counts, BLOCK, "left").select(
-        *bank_res.columns,
-        F.coalesce(F.col("candidate_count"), F.lit(0)).cast("bigint").alias("candidate_count"),
+    view = bank_view.join(switch_view, BLOCK, "full_outer")
+    joined = rows.join(view, BLOCK, "left")
+    count = F.when(is_switch, F.col("switch_candidates")).otherwise(F.col("bank_candidates"))
+    return FuzzyResolution(
+        joined.select(
+            *cols,
+            "side",
+            F.coalesce(count, F.lit(0)).cast("bigint").alias("candidate_count"),
+            F.when(is_switch, F.col("top")).alias("top"),
+        )
     )
-    return FuzzyResolution(switch_out, bank_out)
 
 
 def _is_match() -> F.Column:
@@ -252,9 +273,18 @@ def block_sizes(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules
     """Residual rows per side in every non-empty fuzzy block."""
     s = _with_prefix(switch_res, rules)
     b = _with_prefix(bank_res, rules)
-    tagged = s.where(_valid(s)).select(*BLOCK, F.lit(1).alias("s"), F.lit(0).alias("b")).unionByName(
-        b.where(_valid(b)).select(*BLOCK, F.lit(0).alias("s"), F.lit(1).alias("b"))
+    tagged = s.select(*BLOCK, F.lit(1).alias("s"), F.lit(0).alias("b")).unionByName(
+        b.select(*BLOCK, F.lit(0).alias("s"), F.lit(1).alias("b"))
+    )
+    # Blocks with a NULL part are dropped after grouping, by a flag computed in
+    # the aggregate, so the filter is not pushed into the keyed join.
+    return (
+        tagged.groupBy(*BLOCK)
+        .agg(
+            F.sum("s").cast("bigint").alias("switch_rows"),
+            F.sum("b").cast("bigint").alias("bank_rows"),
+            F.max(_valid(tagged)).alias("_valid"),
+        )
+        .where("_valid")
+        .select(F.col("amount_minor"), F.col("cp_prefix").alias("counterparty_prefix"), "settlement_date", "switch_rows", "bank_rows")
     )
-    return tagged.groupBy(*BLOCK).agg(
-        F.sum("s").cast("bigint").alias("switch_rows"), F.sum("b").cast("bigint").alias("bank_rows")
-    ).withColumnRenamed("cp_prefix", "counterparty_prefix")

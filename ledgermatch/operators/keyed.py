@@ -37,26 +37,85 @@ VALUE_COLUMNS = [
 ]
 
 
+def spread_small_input(ledger: DataFrame) -> DataFrame:
+    """Hash-distribute a ledger on ``utr`` when it is read from fewer files
+    than the cluster has cores.
+
+    Map-side partial aggregation is what protects the grouping from hot
+    references, but it runs in as many tasks as the input has splits, and a
+    ledger in one or two files is read as one or two splits (a split never
+    cuts a Parquet row group), so it would be aggregated by one or two cores.
+    Shuffling such a small input first spreads the work over the cluster.
+    Ledgers in many files, as any large ledger is, keep the partial
+    aggregation. Only the file list is consulted; nothing is executed.
+    """
+    spark = ledger.sparkSession
+    files = ledger.inputFiles()
+    if 0 < len(files) < spark.sparkContext.defaultParallelism:
+        return ledger.repartition("utr")
+    return ledger
+
+
 def key_groups(ledger: DataFrame, prefix: str) -> DataFrame:
     """One row per distinct ``utr`` of a ledger (NULL forms one group).
 
     Columns: ``{prefix}n`` (rows with that reference), ``{prefix}utr`` and
     ``{prefix}<column>``, the minimum of each ledger column over the group.
     """
-    return ledger.groupBy("utr").agg(
+    return spread_small_input(ledger).groupBy("utr").agg(
         F.count(F.lit(1)).alias(f"{prefix}n"),
         *[F.min(c).alias(f"{prefix}{c}") for c in VALUE_COLUMNS],
     ).withColumnRenamed("utr", f"{prefix}utr")
 
 
+# Values of the ``key_kind`` column of the keyed comparison.
+DUPLICATE_KEY = "duplicate"  # repeated on either side
+MATCH_KEY = "match"  # once on each side; amount, status and date agree
+MISMATCH_KEY = "mismatch"  # once on each side; one of them definitely differs
+UNRESOLVED_KEY = "unresolved"  # once on each side; differs only through NULLs
+SWITCH_ONLY_KEY = "switch_only"  # once on the switch side, absent from the bank
+BANK_ONLY_KEY = "bank_only"  # once on the bank side, absent from the switch
+PAIR_KINDS = (MATCH_KEY, MISMATCH_KEY, UNRESOLVED_KEY)
+
+
 def keyed_comparison(switch: DataFrame, bank: DataFrame) -> DataFrame:
-    """Full outer join of both sides' reference groups.
+    """Full outer join of both sides' reference groups, with ``key_kind``.
 
     ``s_n``/``b_n`` is NULL when the reference does not occur on that side.
+    ``key_kind`` (see the constants above) says what the passes do with the
+    reference. A pair matches when amount, status and settlement date are all
+    present and equal; it is a mismatch when at least one of them is present
+    on both sides and different.
+
+    Consumers select on ``key_kind`` rather than on counts or values: a
+    condition on one side's columns lets the optimizer rewrite the outer join
+    differently in each consumer (inner, left or right), whereas ``key_kind``
+    always depends on both sides. So every consumer keeps the same full outer
+    join, and the scans, map-side aggregation and shuffles below it are planned
+    once and reused by every branch of a query.
     """
     s = key_groups(switch, "s_")
     b = key_groups(bank, "b_")
-    return s.join(b, s["s_utr"] == b["b_utr"], "full_outer")
+    s_n = F.coalesce(F.col("s_n"), F.lit(0))
+    b_n = F.coalesce(F.col("b_n"), F.lit(0))
+    same = [F.col(f"s_{c}") == F.col(f"b_{c}") for c in ("amount_minor", "status", "settlement_date")]
+    agree = same[0] & same[1] & same[2]
+    differs = ~same[0] | ~same[1] | ~same[2]
+    pair = (s_n == 1) & (b_n == 1)
+    kind = (
+        F.when((s_n > 1) | (b_n > 1), F.lit(DUPLICATE_KEY))
+        .when(pair & F.coalesce(agree, F.lit(False)), F.lit(MATCH_KEY))
+        .when(pair & F.coalesce(differs, F.lit(False)), F.lit(MISMATCH_KEY))
+        .when(pair, F.lit(UNRESOLVED_KEY))
+        .when(s_n == 1, F.lit(SWITCH_ONLY_KEY))
+        .otherwise(F.lit(BANK_ONLY_KEY))
+    )
+    return s.join(b, s["s_utr"] == b["b_utr"], "full_outer").withColumn("key_kind", kind)
+
+
+def of_kind(keyed: DataFrame, *kinds: str) -> DataFrame:
+    """Rows of the keyed comparison whose ``key_kind`` is one of ``kinds``."""
+    return keyed.where(F.col("key_kind").isin(*kinds))
 
 
 def side_rows(keyed: DataFrame, prefix: str) -> DataFrame:

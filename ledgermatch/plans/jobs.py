@@ -47,9 +47,18 @@ def _ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _run(spark: SparkSession, data_dir: str) -> Reconciliation:
+def _run(spark: SparkSession, data_dir: str, staged: bool = True, include_fuzzy: bool = True) -> Reconciliation:
+    """The reconciliation of the folder's ledgers.
+
+    Jobs whose plan reads the keyed comparison or the fuzzy resolution more
+    than once get them staged as Parquet in a fresh work folder first (one
+    scan and shuffle of the ledgers); single-use jobs plan straight through.
+    """
     s, b = _ledgers(spark, data_dir)
-    return reconcile(s, b, as_of=REPORT_AS_OF)
+    run = reconcile(s, b, as_of=REPORT_AS_OF)
+    if staged:
+        run = run.stage(new_run_dir(spark, "stage"), include_fuzzy=include_fuzzy)
+    return run
 
 
 def _both_sides(switch: DataFrame, bank: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """References repeated on either side."""
-    return _run(spark, data_dir).duplicate_keys
+    return _run(spark, data_dir, staged=False).duplicate_keys
 
 
 def duplicate_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +110,7 @@ def duplicate_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One DUPLICATE exception per repeated reference group."""
-    return _run(spark, data_dir).duplicate_exceptions
+    return _run(spark, data_dir, staged=False).duplicate_exceptions
 
 
 def duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,22 +124,22 @@ def duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-to-one pairs on references seen once on each side."""
-    return _run(spark, data_dir).exact_pairs
+    return _run(spark, data_dir, staged=False).exact_pairs
 
 
 def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pairs agreeing on amount, status and date."""
-    return _run(spark, data_dir).exact_matches
+    return _run(spark, data_dir, staged=False).exact_matches
 
 
 def exact_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pairs that definitely disagree, classified."""
-    return _run(spark, data_dir).exact_exceptions
+    return _run(spark, data_dir, staged=False).exact_exceptions
 
 
 def exact_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left for the fuzzy pass, both sides."""
-    return _both_sides(*_run(spark, data_dir).exact_residuals)
+    return _both_sides(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
 
 
 # Fuzzy pass -------------------------------------------------------------------------
@@ -138,7 +147,7 @@ def exact_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate pair of the fuzzy pass (an audit view; quadratic in a block)."""
-    return fuzzy.candidate_pairs(*_run(spark, data_dir).exact_residuals)
+    return fuzzy.candidate_pairs(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
 
 
 def fuzzy_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +157,7 @@ def fuzzy_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs ranked per switch record."""
-    return fuzzy.ranked_candidates(fuzzy.candidate_pairs(*_run(spark, data_dir).exact_residuals))
+    return fuzzy.ranked_candidates(fuzzy.candidate_pairs(*_run(spark, data_dir, include_fuzzy=False).exact_residuals))
 
 
 def fuzzy_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +182,7 @@ def fuzzy_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual rows per side in each (amount, counterparty prefix, day) block."""
-    return fuzzy.block_sizes(*_run(spark, data_dir).exact_residuals)
+    return fuzzy.block_sizes(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
 
 
 def ambiguous_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,11 +287,8 @@ def verify_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write matches and exceptions, read them back and count rows per output."""
     out = new_run_dir(spark, "results")
-    run = _run(spark, data_dir).persist()
-    try:
-        io.sink_results(run.matches, run.exceptions, out)
-    finally:
-        run.unpersist()
+    run = reconcile(*_ledgers(spark, data_dir), as_of=REPORT_AS_OF).stage(io.output_path(out, io.STAGE))
+    io.sink_results(run.matches, run.exceptions, out)
     matches, exceptions = io.read_results(spark, out)
     return (
         matches.select(F.lit(io.MATCHES).alias("output"))
@@ -471,9 +477,8 @@ def exception_backlog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of switch rows matched, per switch settlement day."""
-    s, b = _ledgers(spark, data_dir)
-    run = reconcile(s, b, as_of=REPORT_AS_OF)
-    return reports.daily_match_rate(s, run.matches)
+    s, _ = _ledgers(spark, data_dir)
+    return reports.daily_match_rate(s, _run(spark, data_dir).matches)
 
 
 def missing_value_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,7 +493,7 @@ def currency_disagreeing_matches(spark: SparkSession, data_dir: str) -> DataFram
 
 def settlement_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of settlement-day differences over exact pairs."""
-    return reports.settlement_lag_histogram(_run(spark, data_dir).exact_pairs)
+    return reports.settlement_lag_histogram(_run(spark, data_dir, staged=False).exact_pairs)
 
 
 def match_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,15 +505,14 @@ def match_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every ledger record: matched, excepted (by class) or unreported."""
     s, b = _ledgers(spark, data_dir)
-    run = reconcile(s, b, as_of=REPORT_AS_OF)
+    run = _run(spark, data_dir)
     return reports.record_outcomes(s, b, run.matches, run.exceptions)
 
 
 def top_counterparties_by_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty switch counterparties named in the most exceptions."""
-    s, b = _ledgers(spark, data_dir)
-    run = reconcile(s, b, as_of=REPORT_AS_OF)
-    return reports.top_counterparties_by_exceptions(s, run.exceptions)
+    s, _ = _ledgers(spark, data_dir)
+    return reports.top_counterparties_by_exceptions(s, _run(spark, data_dir).exceptions)
 
 
 # Continuous and daily reconciliation -------------------------------------------------------

@@ -24,6 +24,11 @@ from ledgermatch.operators import classify, duplicates, exact, fuzzy
 from ledgermatch.operators.keyed import keyed_comparison
 
 
+# Codec of staged intermediate tables: written once and read back a few times
+# by the same run, so fast compression beats small files.
+STAGE_CODEC = "lz4"
+
+
 @dataclass
 class Reconciliation:
     """All stages of one reconciliation run, as lazily evaluated DataFrames."""
@@ -49,11 +54,11 @@ class Reconciliation:
 
     @property
     def exact_matches(self) -> DataFrame:
-        return exact.exact_matches(self.exact_pairs)
+        return exact.exact_matches(self.keyed)
 
     @property
     def exact_exceptions(self) -> DataFrame:
-        return exact.exact_exceptions(self.exact_pairs)
+        return exact.exact_exceptions(self.keyed)
 
     @property
     def exact_residuals(self) -> tuple[DataFrame, DataFrame]:
@@ -108,14 +113,40 @@ class Reconciliation:
             self.keyed.select(F.lit("b").alias("kind"), F.col("b_n").alias("n"))
         )
 
-    # Caching ------------------------------------------------------------------
+    # Staging and caching -------------------------------------------------------
+    def stage(self, path: str, include_fuzzy: bool = True) -> "Reconciliation":
+        """Write the two shared intermediates as Parquet under ``path`` and
+        return a reconciliation that reads them back.
+
+        The keyed comparison is written partitioned by ``key_kind``, so each
+        later stage reads only its own kind (partition pruning) and only the
+        columns it needs; the fuzzy resolution is written per side. Every
+        output is then planned over these tables: the ledgers are scanned and
+        shuffled once however many outputs follow, and a lost executor or a
+        restarted application resumes from the staged tables rather than
+        from the ledgers.
+        """
+        spark = self.keyed.sparkSession
+        base = path.rstrip("/")
+        writer = {"compression": STAGE_CODEC}
+        self.keyed.write.mode("overwrite").options(**writer).partitionBy("key_kind").parquet(f"{base}/keyed")
+        # Read back with the known schema: no footer sampling, no inference.
+        keyed = spark.read.schema(self.keyed.schema).parquet(f"{base}/keyed")
+        staged = Reconciliation(keyed, self.as_of, self.rules)
+        if not include_fuzzy:
+            return staged
+        # Both sides of the fuzzy resolution in one table, partitioned by side.
+        records = staged.fuzzy.records
+        records.write.mode("overwrite").options(**writer).partitionBy("side").parquet(f"{base}/fuzzy")
+        staged._fuzzy = fuzzy.FuzzyResolution(spark.read.schema(records.schema).parquet(f"{base}/fuzzy"))
+        return staged
+
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Reconciliation":
         """Keep the two shared intermediates across the several output actions."""
         self.keyed = self.keyed.persist(level)
         self._fuzzy = None
-        f = self.fuzzy
-        self._fuzzy = fuzzy.FuzzyResolution(f.switch.persist(level), f.bank.persist(level))
-        self._persisted = [self.keyed, self._fuzzy.switch, self._fuzzy.bank]
+        self._fuzzy = fuzzy.FuzzyResolution(self.fuzzy.records.persist(level))
+        self._persisted = [self.keyed, self._fuzzy.records]
         return self
 
     def unpersist(self) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch.functions.expressions import day_distance
+from ledgermatch.operators.keyed import MATCH_KEY, of_kind
 from ledgermatch.plans.reconcile import Reconciliation
 
 MATCHED = "MATCHED"
@@ -72,13 +73,7 @@ def currency_disagreeing_matches(run: Reconciliation) -> DataFrame:
     needs no join back to the ledgers.
     """
     k = run.keyed
-    exact_pairs = k.where((F.col("s_n") == 1) & (F.col("b_n") == 1))
-    agree = (
-        (F.col("s_amount_minor") == F.col("b_amount_minor"))
-        & (F.col("s_status") == F.col("b_status"))
-        & (F.col("s_settlement_date") == F.col("b_settlement_date"))
-    )
-    exact = exact_pairs.where(agree).select(
+    exact = of_kind(k, MATCH_KEY).select(
         F.col("s_record_id").alias("switch_record_id"),
         F.col("b_record_id").alias("bank_record_id"),
         F.col("s_currency").alias("switch_currency"),

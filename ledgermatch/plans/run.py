@@ -28,21 +28,21 @@ def run_reconcile(
 ) -> DataFrame:
     """Reconcile two ledger files and write matches, exceptions and the summary.
 
-    Both files must exist (a zero-row file is fine). Matches and exceptions
-    replace the previous contents of their folders; any previous verification
-    report is replaced by an empty one; the summary is written last, as the
-    marker of a complete run. Returns the summary as read back.
+    Both files must exist (a zero-row file is fine). The two shared
+    intermediates are staged under ``<out_dir>/_stage`` (see
+    :meth:`Reconciliation.stage`), so the ledgers are read and shuffled once.
+    Matches and exceptions replace the previous contents of their folders; any
+    previous verification report is replaced by an empty one; the summary is
+    written last, as the marker of a complete run. Returns the summary as read
+    back.
     """
     switch, bank = scan_ledgers(spark, switch_path, bank_path)
-    run = reconcile(switch, bank, as_of, rules).persist()
-    try:
-        io.sink_results(run.matches, run.exceptions, out_dir)
-        io.clear_report(spark, io.output_path(out_dir, io.VERIFICATION), scoring.REPORT_SCHEMA)
-        matches, exceptions = io.read_results(spark, out_dir)
-        summary = run_summary(run.input_counts, matches, exceptions)
-        io.write_report(summary, io.output_path(out_dir, io.SUMMARY))
-    finally:
-        run.unpersist()
+    run = reconcile(switch, bank, as_of, rules).stage(io.output_path(out_dir, io.STAGE))
+    io.sink_results(run.matches, run.exceptions, out_dir)
+    io.clear_report(spark, io.output_path(out_dir, io.VERIFICATION), scoring.REPORT_SCHEMA)
+    matches, exceptions = io.read_results(spark, out_dir)
+    summary = run_summary(run.input_counts, matches, exceptions)
+    io.write_report(summary, io.output_path(out_dir, io.SUMMARY))
     return io.read_report(spark, io.output_path(out_dir, io.SUMMARY), io.SUMMARY_SCHEMA)
 
 

@@ -6,6 +6,7 @@ Layout of an output folder::
     <out>/exceptions/     ZSTD Parquet, the exception queue
     <out>/summary/        JSON, the one-row run summary (written last)
     <out>/verification/   JSON, the scoring report of those outputs
+    <out>/_stage/         Parquet, intermediate tables shared by the outputs
 
 Every write replaces the folder's previous contents (save mode overwrite),
 and nothing is deleted by hand.
@@ -22,6 +23,7 @@ MATCHES = "matches"
 EXCEPTIONS = "exceptions"
 SUMMARY = "summary"
 VERIFICATION = "verification"
+STAGE = "_stage"
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -77,6 +79,7 @@ __all__ = [
     "EXCEPTIONS",
     "MATCHES",
     "REPORT_SCHEMA",
+    "STAGE",
     "SUMMARY",
     "SUMMARY_SCHEMA",
     "VERIFICATION",

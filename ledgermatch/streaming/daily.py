@@ -75,25 +75,22 @@ class DailyReconciler:
         open_s, open_b = self.open_items(spark, previous)
         switch = open_s.unionByName(switch_rows.select(*LEDGER_NAMES))
         bank = open_b.unionByName(bank_rows.select(*LEDGER_NAMES))
-        run = reconcile(switch, bank, self.as_of, self.rules).persist()
-        try:
-            _write_day_partition(run.matches, self._p("matches"), day)
-            closed = run.duplicate_exceptions.unionByName(run.exact_exceptions)
-            _write_day_partition(exceptions_final(closed, self.as_of, self.rules), self._p("closed_exceptions"), day)
-            res = run.fuzzy
-            matched_bank = run.fuzzy_matches.select(F.col("bank_record_id").alias("record_id"))
-            open_switch = res.switch.where(
-                ~((F.col("candidate_count") == 1) & (F.col("top.candidate_count") == 1))
-            ).select(*LEDGER_NAMES)
-            open_bank = res.bank.join(matched_bank, "record_id", "left_anti").select(*LEDGER_NAMES)
-            open_exc = exceptions_final(
-                run.fuzzy_ambiguous.unionByName(run.missing_exceptions), self.as_of, self.rules
-            )
-            _write(open_switch, self._p("open", f"landed_on={day}", "switch"))
-            _write(open_bank, self._p("open", f"landed_on={day}", "bank"))
-            _write(open_exc, self._p("open", f"landed_on={day}", "exceptions"))
-        finally:
-            run.unpersist()
+        run = reconcile(switch, bank, self.as_of, self.rules).stage(self._p("stage", f"landed_on={day}"))
+        _write_day_partition(run.matches, self._p("matches"), day)
+        closed = run.duplicate_exceptions.unionByName(run.exact_exceptions)
+        _write_day_partition(exceptions_final(closed, self.as_of, self.rules), self._p("closed_exceptions"), day)
+        res = run.fuzzy
+        matched_bank = run.fuzzy_matches.select(F.col("bank_record_id").alias("record_id"))
+        open_switch = res.switch.where(
+            ~((F.col("candidate_count") == 1) & (F.col("top.candidate_count") == 1))
+        ).select(*LEDGER_NAMES)
+        open_bank = res.bank.join(matched_bank, "record_id", "left_anti").select(*LEDGER_NAMES)
+        open_exc = exceptions_final(
+            run.fuzzy_ambiguous.unionByName(run.missing_exceptions), self.as_of, self.rules
+        )
+        _write(open_switch, self._p("open", f"landed_on={day}", "switch"))
+        _write(open_bank, self._p("open", f"landed_on={day}", "bank"))
+        _write(open_exc, self._p("open", f"landed_on={day}", "exceptions"))
 
     def matches(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self._p("matches"))

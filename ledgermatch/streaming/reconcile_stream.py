@@ -65,11 +65,8 @@ class StreamingReconciler:
     def refresh(self, spark: SparkSession) -> None:
         """Reconcile everything staged so far and replace both outputs."""
         run = reconcile(self.staged_switch(spark), read_ledger(spark, self.bank_path), self.as_of, self.rules)
-        run.persist()
-        try:
-            io.sink_results(run.matches, run.exceptions, self.out_dir)
-        finally:
-            run.unpersist()
+        run = run.stage(io.output_path(self.out_dir, io.STAGE))
+        io.sink_results(run.matches, run.exceptions, self.out_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.stage(batch, batch_id)

@@ -23,7 +23,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session("local[*]", app_name="ledgermatch-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[*]", app_name="ledgermatch-tests", shuffle_partitions=8, conf={"spark.driver.memory": "6g"}
+    )
     if session.sparkContext.getConf().get("spark.checkpoint.dir", None) is None:
         session.conf.set(LOCAL_WORK_KEY, str(tmp_path_factory.mktemp("work")))
     yield session
