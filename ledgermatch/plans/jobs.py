@@ -561,3 +561,8 @@ def incremental_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
         daily.land(spark, day, s.where(on_day), b.where(on_day), previous)
         previous = day
     return daily.landing_summary(spark, [first, *days[split:]])
+
+
+def match_value_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched rows and money per match reason (exact or fuzzy rescue)."""
+    return reports.match_value_by_reason(_run(spark, data_dir).matches)

@@ -167,3 +167,11 @@ def top_counterparties_by_exceptions(switch: DataFrame, exceptions: DataFrame, t
     ranked = per_cp.orderBy(F.col("exception_rows").desc(), F.col("counterparty").asc()).limit(top)
     w = Window.orderBy(F.col("exception_rows").desc(), F.col("counterparty").asc())
     return ranked.select(F.row_number().over(w).alias("rank"), "counterparty", "exception_rows")
+
+
+def match_value_by_reason(matches: DataFrame) -> DataFrame:
+    """Matched rows and matched money per match reason and detected class:
+    how much value the exact pass settled and how much the fuzzy rescue did."""
+    return matches.groupBy("match_reason", "detected_class").agg(
+        F.count(F.lit(1)).alias("match_rows"), F.sum("amount_minor").cast("bigint").alias("amount_minor_total")
+    )

@@ -1,0 +1 @@
+SELECT match_reason, detected_class, count(*) AS match_rows, CAST(sum(amount_minor) AS BIGINT) AS amount_minor_total FROM matches_f GROUP BY ALL
