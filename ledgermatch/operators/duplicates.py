@@ -40,7 +40,7 @@ def duplicate_keys(keyed: DataFrame) -> DataFrame:
 
 def duplicate_representatives(ledger: DataFrame, side: str) -> DataFrame:
     """Per repeated reference of one side: its minimum txn id, record id and date."""
-    g = key_groups(ledger, "")
+    g = key_groups(ledger, "", columns=[])
     return g.where(F.col("n") > 1).select(
         F.lit(side).alias("side"),
         F.col("utr"),

@@ -25,6 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Columns whose group minimum represents a repeated reference.
+REPRESENTATIVE_COLUMNS = ["record_id", "txn_id", "settlement_date"]
+
 VALUE_COLUMNS = [
     "record_id",
     "txn_id",
@@ -56,16 +59,34 @@ def spread_small_input(ledger: DataFrame) -> DataFrame:
     return ledger
 
 
-def key_groups(ledger: DataFrame, prefix: str) -> DataFrame:
+def key_groups(ledger: DataFrame, prefix: str, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct ``utr`` of a ledger (NULL forms one group).
 
     Columns: ``{prefix}n`` (rows with that reference), ``{prefix}utr`` and
-    ``{prefix}<column>``, the minimum of each ledger column over the group.
+    ``{prefix}<column>`` for each of ``columns`` (default: every ledger
+    column; the representative columns are always kept). Record id,
+    transaction id and settlement date are each the minimum over the group,
+    taken separately (the duplicate representative). The other columns are
+    only read for references seen once, where any aggregate is the row
+    itself; they travel as one struct so that the aggregation compares one
+    value per row for them instead of one per column. Naming only the
+    columns a job needs keeps its scan narrow, since fields inside the struct
+    are not pruned.
     """
-    return spread_small_input(ledger).groupBy("utr").agg(
-        F.count(F.lit(1)).alias(f"{prefix}n"),
-        *[F.min(c).alias(f"{prefix}{c}") for c in VALUE_COLUMNS],
-    ).withColumnRenamed("utr", f"{prefix}utr")
+    wanted = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns or c in REPRESENTATIVE_COLUMNS]
+    rest = [c for c in wanted if c not in REPRESENTATIVE_COLUMNS]
+    aggs = [F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in REPRESENTATIVE_COLUMNS]]
+    if rest:
+        aggs.append(F.min(F.struct(*rest)).alias("_row"))
+    grouped = spread_small_input(ledger).groupBy("utr").agg(*aggs)
+    return grouped.select(
+        F.col("utr").alias(f"{prefix}utr"),
+        F.col("n").alias(f"{prefix}n"),
+        *[
+            (F.col(c) if c in REPRESENTATIVE_COLUMNS else F.col(f"_row.{c}")).alias(f"{prefix}{c}")
+            for c in wanted
+        ],
+    )
 
 
 # Values of the ``key_kind`` column of the keyed comparison.
@@ -78,7 +99,12 @@ BANK_ONLY_KEY = "bank_only"  # once on the bank side, absent from the switch
 PAIR_KINDS = (MATCH_KEY, MISMATCH_KEY, UNRESOLVED_KEY)
 
 
-def keyed_comparison(switch: DataFrame, bank: DataFrame) -> DataFrame:
+# Columns a pair comparison needs: enough for exact pairs, matches and
+# exceptions, without currency and time.
+PAIR_COLUMNS = ["record_id", "txn_id", "amount_minor", "status", "counterparty", "settlement_date"]
+
+
+def keyed_comparison(switch: DataFrame, bank: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Full outer join of both sides' reference groups, with ``key_kind``.
 
     ``s_n``/``b_n`` is NULL when the reference does not occur on that side.
@@ -93,9 +119,14 @@ def keyed_comparison(switch: DataFrame, bank: DataFrame) -> DataFrame:
     always depends on both sides. So every consumer keeps the same full outer
     join, and the scans, map-side aggregation and shuffles below it are planned
     once and reused by every branch of a query.
+
+    ``columns`` narrows the carried ledger columns (see :func:`key_groups`);
+    amount, status and settlement date are always kept.
     """
-    s = key_groups(switch, "s_")
-    b = key_groups(bank, "b_")
+    if columns is not None:
+        columns = sorted(set(columns) | {"amount_minor", "status", "settlement_date"})
+    s = key_groups(switch, "s_", columns)
+    b = key_groups(bank, "b_", columns)
     s_n = F.coalesce(F.col("s_n"), F.lit(0))
     b_n = F.coalesce(F.col("b_n"), F.lit(0))
     same = [F.col(f"s_{c}") == F.col(f"b_{c}") for c in ("amount_minor", "status", "settlement_date")]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch.operators import classify, duplicates, fuzzy, inject, scoring
+from ledgermatch.operators.keyed import PAIR_COLUMNS
 from ledgermatch.plans import reports
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
@@ -47,7 +48,9 @@ def _ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _run(spark: SparkSession, data_dir: str, staged: bool = True, include_fuzzy: bool = True) -> Reconciliation:
+def _run(
+    spark: SparkSession, data_dir: str, staged: bool = True, include_fuzzy: bool = True, pairs_only: bool = False
+) -> Reconciliation:
     """The reconciliation of the folder's ledgers.
 
     Jobs whose plan reads the keyed comparison or the fuzzy resolution more
@@ -55,7 +58,7 @@ def _run(spark: SparkSession, data_dir: str, staged: bool = True, include_fuzzy:
     scan and shuffle of the ledgers); single-use jobs plan straight through.
     """
     s, b = _ledgers(spark, data_dir)
-    run = reconcile(s, b, as_of=REPORT_AS_OF)
+    run = reconcile(s, b, as_of=REPORT_AS_OF, columns=PAIR_COLUMNS if pairs_only else None)
     if staged:
         run = run.stage(new_run_dir(spark, "stage"), include_fuzzy=include_fuzzy)
     return run
@@ -97,7 +100,7 @@ def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """References repeated on either side."""
-    return _run(spark, data_dir, staged=False).duplicate_keys
+    return _run(spark, data_dir, staged=False, pairs_only=True).duplicate_keys
 
 
 def duplicate_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def duplicate_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One DUPLICATE exception per repeated reference group."""
-    return _run(spark, data_dir, staged=False).duplicate_exceptions
+    return _run(spark, data_dir, staged=False, pairs_only=True).duplicate_exceptions
 
 
 def duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +127,17 @@ def duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-to-one pairs on references seen once on each side."""
-    return _run(spark, data_dir, staged=False).exact_pairs
+    return _run(spark, data_dir, staged=False, pairs_only=True).exact_pairs
 
 
 def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pairs agreeing on amount, status and date."""
-    return _run(spark, data_dir, staged=False).exact_matches
+    return _run(spark, data_dir, staged=False, pairs_only=True).exact_matches
 
 
 def exact_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pairs that definitely disagree, classified."""
-    return _run(spark, data_dir, staged=False).exact_exceptions
+    return _run(spark, data_dir, staged=False, pairs_only=True).exact_exceptions
 
 
 def exact_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,7 +496,7 @@ def currency_disagreeing_matches(spark: SparkSession, data_dir: str) -> DataFram
 
 def settlement_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of settlement-day differences over exact pairs."""
-    return reports.settlement_lag_histogram(_run(spark, data_dir, staged=False).exact_pairs)
+    return reports.settlement_lag_histogram(_run(spark, data_dir, staged=False, pairs_only=True).exact_pairs)
 
 
 def match_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,12 +160,17 @@ def reconcile(
     bank: DataFrame,
     as_of: str | _dt.date | None = None,
     rules: R.MatchRules = R.MatchRules(),
+    columns: list[str] | None = None,
 ) -> Reconciliation:
     """Build the reconciliation of two normalized ledgers (nothing runs yet).
 
     ``as_of`` pins the aging date of the exception queue; ``None`` means today.
+    ``columns`` limits the ledger columns carried through the keyed
+    comparison, for callers that only read the duplicate and exact passes
+    (for example :data:`ledgermatch.operators.keyed.PAIR_COLUMNS`); the fuzzy
+    pass and the residuals need every column.
     """
-    return Reconciliation(keyed_comparison(switch, bank), as_of, rules)
+    return Reconciliation(keyed_comparison(switch, bank, columns), as_of, rules)
 
 
 def run_summary(input_counts: DataFrame, matches: DataFrame, exceptions: DataFrame) -> DataFrame:

@@ -39,9 +39,11 @@ def test_keyed_join_reuses_the_grouping_partitioning(spark):
 
 def test_scans_read_only_needed_columns(spark):
     df = jobs.settlement_lag_histogram(spark, data_dir("sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
-    assert schemas and all("txn_time" not in s and "currency" not in s for s in schemas)
+    scans = [n for n in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan parquet" in n]
+    assert len(scans) == 2
+    for line in scans:
+        read = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+        assert "txn_time" not in read and "currency" not in read
 
 
 def test_ledger_filters_reach_the_scan(spark):
