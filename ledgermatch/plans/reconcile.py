@@ -1,7 +1,9 @@
 """The ordered reconciliation: duplicates, exact keys, fuzzy rescue, missing.
 
 Each stage sees only what the earlier ones left. The whole run reduces to two
-shared intermediate results, both persisted while the outputs are written:
+shared intermediate results, which a run writing several outputs stages as
+Parquet first (:meth:`Reconciliation.stage`) or keeps cached
+(:meth:`Reconciliation.persist`):
 
 * the keyed comparison (both ledgers grouped by reference and full-outer-joined
   once), from which duplicates, exact matches, exact exceptions and the
