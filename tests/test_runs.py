@@ -1,4 +1,7 @@
-"""Whole runs through files: reconcile, verify, reports and the dataset sink."""
+"""Whole runs through files: reconcile, verify, reports and the dataset sink.
+
+Ledger rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
