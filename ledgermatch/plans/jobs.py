@@ -17,18 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
+from ledgermatch import streaming as stream
 from ledgermatch.operators import classify, duplicates, fuzzy, inject, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
 from ledgermatch.plans import reports
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
-from ledgermatch import streaming as stream
 from ledgermatch.session import new_run_dir
 from ledgermatch.sources import results as io
-from ledgermatch.sources.ledgers import normalize, read_ledger, tag_side
+from ledgermatch.sources.ledgers import LEDGER_NAMES, normalize, read_ledger, tag_side
 
-# Aging date of the exception queue in these jobs: the day after the last
-# transaction day of the ledgers they are run on.
+# Aging date of the exception queue in these jobs, pinned so that reruns give
+# identical age buckets.
 REPORT_AS_OF = "2026-01-05"
 
 SWITCH_TABLE = "switch_ledger"
@@ -72,9 +72,9 @@ def _both_sides(switch: DataFrame, bank: DataFrame) -> DataFrame:
 
 
 def scan_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ledgers as stored, tagged with their side."""
-    s = spark.read.parquet(table_path(data_dir, SWITCH_TABLE))
-    b = spark.read.parquet(table_path(data_dir, BANK_TABLE))
+    """Both ledgers' nine columns as stored (no casts), tagged with their side."""
+    s = spark.read.parquet(table_path(data_dir, SWITCH_TABLE)).select(*LEDGER_NAMES)
+    b = spark.read.parquet(table_path(data_dir, BANK_TABLE)).select(*LEDGER_NAMES)
     return _both_sides(s, b)
 
 
