@@ -89,25 +89,26 @@ def duplicate_copies(switch: DataFrame, bank: DataFrame) -> DataFrame:
     record_ids (distinct ids, ascending) and other_side_rows (rows with the
     same non-NULL reference on the other side).
 
-    Record ids are de-duplicated by a shuffle on ``(utr, record_id)`` first,
-    so re-delivered copies collapse before the per-reference list is built.
+    Each side is grouped once: the row count and the set of record ids come
+    from one aggregate, whose map-side phase already collapses re-delivered
+    copies; the other side's counts come from its own aggregate.
     """
 
-    def one_side(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        counts = df.groupBy("utr").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-        ids = (
-            df.select("utr", "record_id")
-            .distinct()
-            .groupBy("utr")
-            .agg(F.array_sort(F.collect_list("record_id")).alias("record_ids"))
+    def groups(df: DataFrame) -> DataFrame:
+        return df.groupBy("utr").agg(
+            F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("record_id")).alias("record_ids")
         )
-        other_counts = other.where(F.col("utr").isNotNull()).groupBy("utr").agg(
-            F.count(F.lit(1)).alias("other_side_rows")
-        )
-        rep = counts.join(ids, counts["utr"].eqNullSafe(ids["utr"]), "inner").select(
-            counts["utr"], "copies", "record_ids"
+
+    def counts(df: DataFrame) -> DataFrame:
+        return (
+            df.where(F.col("utr").isNotNull())
+            .groupBy("utr")
+            .agg(F.count(F.lit(1)).alias("other_side_rows"))
         )
-        return rep.join(other_counts, "utr", "left").select(
+
+    def one_side(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
+        rep = groups(df).where(F.col("copies") > 1)
+        return rep.join(counts(other), "utr", "left").select(
             F.lit(side).alias("side"),
             "utr",
             "copies",
