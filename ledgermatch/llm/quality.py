@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 TRUSTED_ROWS = 20_000
+# N-grams per bucket that the corpus lends to the trusted side, so that words
+# which few trusted documents could have count little.
+LENT = 4
 # In nats per n-gram.
-THRESHOLD = -0.12
+THRESHOLD = -0.15
 
 
 def _with(value: Column, body) -> Column:
@@ -75,7 +78,8 @@ def log_ratios(
 
     The corpus side counts every document. The trusted side takes the documents
     whose ``doc_id`` is in ``trusted``, at most ``trusted_rows`` of them, chosen
-    by hash. One is added to each count. Without trusted documents all ratios are 0.
+    by hash. Its shares are mixed with those of the corpus. Without trusted
+    documents all ratios are 0.
     """
     ids = (
         trusted.select("doc_id").where("doc_id is not null").distinct()
@@ -89,10 +93,9 @@ def log_ratios(
     )
     bucket = F.col("gram").bitwiseAND(F.lit(buckets - 1).cast("long")).cast("int")
     counts = {r[0]: (r[1], r[2]) for r in grams.groupBy(bucket).agg(F.count("*"), F.count("trusted")).collect()}
-    total, of_trusted = (sum(c[k] for c in counts.values()) + buckets for k in (0, 1))
-    if of_trusted == buckets:
-        return [0.0] * buckets
-    ratio = lambda n, t: math.log((t + 1) / of_trusted) - math.log((n + 1) / total)
+    total, of_trusted = (sum(c[k] for c in counts.values()) for k in (0, 1))
+    lent = LENT * buckets
+    ratio = lambda n, t: math.log((t * total / n + lent) / (of_trusted + lent)) if n else 0.0
     return [ratio(*counts.get(b, (0, 0))) for b in range(buckets)]
 
 
@@ -110,30 +113,39 @@ def judge(
     ones are replaced.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
-    docs = docs.drop(*added, "_words", "_windows")
+    docs = docs.drop(*added, "_found", "_verdict")
     ratios = log_ratios(docs, trusted, order, buckets)
     # The weights are one number per bucket, whatever the corpus size.
     weights = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     mask = F.lit(buckets - 1).cast("long")
-    total = F.aggregate(
-        _windows(F.col("_words"), order), F.lit(0.0), lambda s, x: s + F.get(weights, x.bitwiseAND(mask).cast("int"))
-    )
-    n = F.col("n_words")
+
+    def found(words: Column) -> Column:
+        total = F.aggregate(
+            _windows(words, order), F.lit(0.0), lambda s, x: s + F.get(weights, x.bitwiseAND(mask).cast("int"))
+        )
+        n = F.size(words).cast("long")
+        mean = F.when(n >= order, total / (n - (order - 1))).otherwise(F.lit(0.0))
+        return F.struct(
+            n.alias("n_words"), _with(_windows(words, 3), _covered_words).alias("n_repeat_words"), mean.alias("score")
+        )
+
+    def verdict(x: Column) -> Column:
+        failed = (x["n_words"] < 50) | (100 * x["n_repeat_words"] > 50 * x["n_words"])
+        return F.struct(failed.alias("base_failed"), (~failed & (x["score"] >= threshold)).alias("kept"))
+
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: _without(x, WHITE_SPACE) != "")
+    # Each step is one value made from the one before. So a filter on the verdict,
+    # which Spark moves below these columns, still evaluates every step once.
     return (
-        docs.withColumn("_words", word_hashes(F.col("text")))
-        .withColumns({
-            "_windows": _windows(F.col("_words"), 3),
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(_without(text, WHITE_SPACE)).cast("long"),
-            "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
-            "n_dup_lines": _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "score": total,
-        })
-        .withColumn("n_repeat_words", _covered_words(F.col("_windows")))
-        .withColumn("base_failed", (n < 50) | (100 * F.col("n_repeat_words") > 50 * n))
-        .withColumn("score", F.when(n >= order, F.col("score") / (n - (order - 1))).otherwise(F.lit(0.0)))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .select(*docs.columns, *added)
+        docs.withColumn("_found", _with(word_hashes(F.col("text")), found))
+        .withColumn("_verdict", _with(F.col("_found"), verdict))
+        .select(
+            *docs.columns,
+            "_found.n_words",
+            F.length(_without(text, WHITE_SPACE)).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
+            _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            "_found.n_repeat_words", "_verdict.base_failed", "_found.score", "_verdict.kept",
+        )
     )

@@ -95,7 +95,8 @@ def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
                 for m in _sensitive_places(text, text.lower()):
                     near.update(IDENTIFIER.findall(text, max(0, m.start() - AROUND), m.end() + AROUND))
                 words.update(near)
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())}, columns=["word", "n"])
+            if words:
+                yield pd.DataFrame({"word": list(words), "n": list(words.values())})
 
     counts = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).collect()
