@@ -40,7 +40,7 @@ def duplicate_keys(keyed: DataFrame) -> DataFrame:
 
 def duplicate_representatives(ledger: DataFrame, side: str) -> DataFrame:
     """Per repeated reference of one side: its minimum txn id, record id and date."""
-    g = key_groups(ledger, "", columns=[])
+    g = key_groups(ledger, columns=[])
     return g.where(F.col("n") > 1).select(
         F.lit(side).alias("side"),
         F.col("utr"),
@@ -82,38 +82,20 @@ def duplicate_exceptions(keyed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_copies(switch: DataFrame, bank: DataFrame) -> DataFrame:
-    """Every record behind each repeated reference, per side.
+def duplicate_copy_records(switch: DataFrame, bank: DataFrame) -> DataFrame:
+    """A row for each record behind a repeated reference.
 
-    Columns: side, utr, copies (rows, exact re-deliveries included),
-    record_ids (distinct ids, ascending) and other_side_rows (rows with the
-    same non-NULL reference on the other side).
-
-    Each side is grouped once: the row count and the set of record ids come
-    from one aggregate, whose map-side phase already collapses re-delivered
-    copies; the other side's counts come from its own aggregate.
+    Columns: side, utr, record_id, copies (rows of that record, re-deliveries
+    included) and reference_rows (rows of that side with the reference). A
+    reference may hold any share of a ledger: only counts are combined for it.
     """
 
-    def groups(df: DataFrame) -> DataFrame:
-        return df.groupBy("utr").agg(
-            F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("record_id")).alias("record_ids")
-        )
-
-    def counts(df: DataFrame) -> DataFrame:
-        return (
-            df.where(F.col("utr").isNotNull())
-            .groupBy("utr")
-            .agg(F.count(F.lit(1)).alias("other_side_rows"))
-        )
-
-    def one_side(df: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        rep = groups(df).where(F.col("copies") > 1)
-        return rep.join(counts(other), "utr", "left").select(
-            F.lit(side).alias("side"),
-            "utr",
-            "copies",
-            "record_ids",
-            F.coalesce(F.col("other_side_rows"), F.lit(0)).cast("bigint").alias("other_side_rows"),
+    def one_side(ledger: DataFrame, side: str) -> DataFrame:
+        records = ledger.groupBy("utr", "record_id").agg(F.count(F.lit(1)).alias("copies"))
+        repeated = records.groupBy(F.col("utr").alias("reference")).agg(F.sum("copies").alias("reference_rows"))
+        repeated = repeated.where(F.col("reference_rows") > 1)
+        return records.join(repeated, F.col("utr").eqNullSafe(F.col("reference"))).select(
+            F.lit(side).alias("side"), "utr", "record_id", "copies", "reference_rows"
         )
 
-    return one_side(switch, bank, R.SWITCH).unionByName(one_side(bank, switch, R.BANK))
+    return one_side(switch, R.SWITCH).unionByName(one_side(bank, R.BANK))

@@ -8,21 +8,15 @@ records; every switch record with any other candidate configuration is
 reported AMBIGUOUS with its best-ranked candidate (closest date, then lowest
 bank record id as a string).
 
-Two implementations live here:
-
-* ``candidate_pairs`` / ``ranked_candidates`` list the pairs themselves. Their
-  output is, by definition, quadratic in the size of a block (many residual
-  rows sharing amount, prefix and day), so they are audit views, not part of
-  the pipeline.
-* ``resolve`` decides every record without forming a single pair. Each side
-  is aggregated into blocks ``(amount, prefix, day)``; a record's candidate
-  count is the sum of the other side's block sizes over the days in its band,
-  and its rank-1 candidate is the minimum of ``(distance, record id)`` over
-  those blocks. A bank block's own candidate count is the same for every row
-  in it, so the rank-1 candidate carries it along. Work and output are linear
-  in the residual rows however hot a block is; rows are joined to their block
-  summaries on the block key, where the summary side is unique per key and
-  adaptive skew handling splits a hot block's rows across tasks.
+``resolve`` decides every record without forming a single pair. Each side is
+aggregated into blocks ``(amount, prefix, day)``; a record's candidate count is
+the sum of the other side's block sizes over the days in its band, and its
+rank-1 candidate is the minimum of ``(distance, record id)`` over those blocks.
+A bank block's own candidate count is the same for every row in it, so the
+rank-1 candidate carries it along. Work and output are linear in the residual
+rows however hot a block is; rows are joined to their block summaries on the
+block key, where the summary side is unique per key and adaptive skew handling
+splits a hot block's rows across tasks.
 """
 
 from __future__ import annotations
@@ -51,67 +45,28 @@ def _offsets(rules: R.MatchRules) -> F.Column:
     return F.array(*[F.lit(k) for k in range(-rules.date_band_days, rules.date_band_days + 1)])
 
 
-CANDIDATE_COLUMNS = [
-    "switch_record_id",
-    "bank_record_id",
-    "switch_txn_id",
-    "bank_txn_id",
-    "switch_utr",
-    "bank_utr",
-    "amount_minor",
-    "status",
-    "counterparty",
-    "switch_settlement_date",
-    "bank_settlement_date",
-    "date_distance",
-]
-
-
-def candidate_pairs(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules()) -> DataFrame:
-    """All candidate pairs, many-to-many, with ``date_distance``.
-
-    The date band becomes an equi-join key by copying each switch row once per
-    day offset in the band, so the join is a plain hash/sort-merge join on
-    ``(amount, prefix, day)`` rather than a nested loop.
+def block_links(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules()) -> DataFrame:
+    """Which blocks of leftover rows can match each other, and how many rows each holds.
+
+    A block shares amount, counterparty prefix and settlement day. Every row of
+    the switch block is a candidate of every row of the bank block, so this says
+    what a list of pairs would, in rows that grow with the blocks. Columns:
+    amount_minor, cp_prefix, switch_settlement_date, bank_settlement_date,
+    date_distance, switch_rows, bank_rows.
     """
-    s = _with_prefix(switch_res, rules).select(
-        F.col("record_id").alias("switch_record_id"),
-        F.col("txn_id").alias("switch_txn_id"),
-        F.col("utr").alias("switch_utr"),
-        "amount_minor",
-        "status",
-        "counterparty",
-        "cp_prefix",
-        F.col("settlement_date").alias("switch_settlement_date"),
-        F.explode(_offsets(rules)).alias("offset"),
-    ).withColumn("probe_date", F.date_add("switch_settlement_date", F.col("offset")))
-    b = _with_prefix(bank_res, rules).select(
-        F.col("record_id").alias("bank_record_id"),
-        F.col("txn_id").alias("bank_txn_id"),
-        F.col("utr").alias("bank_utr"),
-        F.col("amount_minor").alias("b_amount"),
-        F.col("cp_prefix").alias("b_prefix"),
-        F.col("settlement_date").alias("bank_settlement_date"),
-    )
-    joined = s.join(
-        b,
-        (s["amount_minor"] == b["b_amount"])
-        & (s["cp_prefix"] == b["b_prefix"])
-        & (s["probe_date"] == b["bank_settlement_date"]),
-        "inner",
-    )
-    return joined.select(
-        *CANDIDATE_COLUMNS[:-1],
-        F.abs(F.col("offset")).cast("bigint").alias("date_distance"),
-    )
 
+    def blocks(df: DataFrame, side: str) -> DataFrame:
+        rows = _with_prefix(df, rules)
+        return rows.where(_valid(rows)).groupBy(*BLOCK).agg(F.count(F.lit(1)).alias(f"{side}_rows"))
 
-def ranked_candidates(candidates: DataFrame) -> DataFrame:
-    """Candidates numbered per switch record by distance, then bank record id."""
-    w = Window.partitionBy("switch_record_id").orderBy(
-        F.col("date_distance").asc(), F.col("bank_record_id").asc_nulls_last()
+    probes = blocks(switch_res, "switch").withColumn("offset", F.explode(_offsets(rules)))
+    probes = probes.withColumnRenamed("settlement_date", "switch_settlement_date").withColumn(
+        "settlement_date", F.date_add("switch_settlement_date", F.col("offset"))
+    )
+    return probes.join(blocks(bank_res, "bank"), BLOCK).select(
+        "amount_minor", "cp_prefix", "switch_settlement_date", F.col("settlement_date").alias("bank_settlement_date"),
+        F.abs("offset").cast("bigint").alias("date_distance"), "switch_rows", "bank_rows",
     )
-    return candidates.withColumn("candidate_rank", F.row_number().over(w).cast("bigint"))
 
 
 @dataclass

@@ -221,8 +221,12 @@ def inject_all(views: DataFrame, seed: int) -> DataFrame:
     return reduce(lambda v, step: step(v), steps, views).select(*VIEW_COLUMNS)
 
 
-def defect_manifest(assigned: DataFrame, seed: int) -> DataFrame:
-    """One label per transaction with a class: txn_id, defect_class, side, detail."""
+def defect_manifest(assigned: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Labels and their count per class.
+
+    One label per transaction with a class: txn_id, defect_class, side, detail.
+    Classes without labels count zero.
+    """
     side = F.lit(None).cast("string")
     detail = F.lit(None).cast("string")
     cls = F.col("defect_class")
@@ -235,7 +239,8 @@ def defect_manifest(assigned: DataFrame, seed: int) -> DataFrame:
         cls == F.lit(R.DUPLICATE),
         F.when(coin == F.lit(R.SWITCH), F.lit(R.DUPLICATE_SWITCH_DETAIL)).otherwise(F.lit(R.DUPLICATE_BANK_DETAIL)),
     ).otherwise(detail)
-    return assigned.where(cls.isNotNull()).select("txn_id", "defect_class", side.alias("side"), detail.alias("detail"))
+    labels = assigned.where(cls.isNotNull()).select("txn_id", "defect_class", side.alias("side"), detail.alias("detail"))
+    return labels, class_counts(assigned.sparkSession, labels)
 
 
 def class_counts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
@@ -259,20 +264,28 @@ class LabelledLedgers:
 
 
 def generate_labelled(
-    spark: SparkSession, clean: DataFrame, rates: dict[str, float] | None = None, seed: int = 42
+    spark: SparkSession,
+    clean: DataFrame,
+    rates: dict[str, float] | None = None,
+    seed: int = 42,
+    stage_dir: str | None = None,
 ) -> LabelledLedgers:
     """Assign, split, damage and label a clean ledger.
 
     Rates are validated before anything runs; the row count is the one action
-    needed up front, to turn rates into exact quotas.
+    needed up front, to turn rates into exact quotas. With ``stage_dir`` the
+    ledger with its classes is written there once, and views and labels read it.
     """
     quotas = defect_quotas(clean.count(), rates)
     assigned = assign_defects(clean.select(*CLEAN_COLUMNS), quotas, seed)
+    if stage_dir:
+        assigned.write.mode("overwrite").option("compression", "zstd").parquet(stage_dir)
+        assigned = spark.read.schema(assigned.schema).parquet(stage_dir)
     views = inject_all(split_views(assigned), seed)
     switch = views.where(F.col("side") == R.SWITCH).select(*LEDGER_ORDER)
     bank = views.where(F.col("side") == R.BANK).select(*LEDGER_ORDER)
-    manifest = defect_manifest(assigned, seed)
-    return LabelledLedgers(switch, bank, manifest, class_counts(spark, manifest), quotas)
+    manifest, counts = defect_manifest(assigned, seed)
+    return LabelledLedgers(switch, bank, manifest, counts, quotas)
 
 
 def write_dataset(labelled: LabelledLedgers, ledger_dir: str, manifest_dir: str) -> dict[str, str]:

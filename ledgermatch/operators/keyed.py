@@ -40,52 +40,34 @@ VALUE_COLUMNS = [
 ]
 
 
-def spread_small_input(ledger: DataFrame) -> DataFrame:
-    """Hash-distribute a ledger on ``utr`` when it is read from fewer files
-    than the cluster has cores.
-
-    Map-side partial aggregation is what protects the grouping from hot
-    references, but it runs in as many tasks as the input has splits, and a
-    ledger in one or two files is read as one or two splits (a split never
-    cuts a Parquet row group), so it would be aggregated by one or two cores.
-    Shuffling such a small input first spreads the work over the cluster.
-    Ledgers in many files, as any large ledger is, keep the partial
-    aggregation. Only the file list is consulted; nothing is executed.
-    """
-    spark = ledger.sparkSession
-    files = ledger.inputFiles()
-    if 0 < len(files) < spark.sparkContext.defaultParallelism:
-        return ledger.repartition("utr")
-    return ledger
-
-
-def key_groups(ledger: DataFrame, prefix: str, columns: list[str] | None = None) -> DataFrame:
+def key_groups(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct ``utr`` of a ledger (NULL forms one group).
 
-    Columns: ``{prefix}n`` (rows with that reference), ``{prefix}utr`` and
-    ``{prefix}<column>`` for each of ``columns`` (default: every ledger
-    column; the representative columns are always kept). Record id,
-    transaction id and settlement date are each the minimum over the group,
-    taken separately (the duplicate representative). The other columns are
-    only read for references seen once, where any aggregate is the row
-    itself; they travel as one struct so that the aggregation compares one
-    value per row for them instead of one per column. Naming only the
-    columns a job needs keeps its scan narrow, since fields inside the struct
-    are not pruned.
+    Columns: ``utr``, ``n`` (rows with that reference), the group's minimum
+    record id, transaction id and settlement date, each taken separately (the
+    duplicate representative), and ``rest`` with the other ledger columns. Those
+    are only read for references seen once, where any aggregate is the row
+    itself; as one struct they cost one comparison per row. ``columns`` limits
+    them to what a job needs, since fields inside the struct are not pruned.
     """
-    wanted = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns or c in REPRESENTATIVE_COLUMNS]
-    rest = [c for c in wanted if c not in REPRESENTATIVE_COLUMNS]
+    rest = [c for c in VALUE_COLUMNS if c not in REPRESENTATIVE_COLUMNS and (columns is None or c in columns)]
     aggs = [F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in REPRESENTATIVE_COLUMNS]]
     if rest:
-        aggs.append(F.min(F.struct(*rest)).alias("_row"))
-    grouped = spread_small_input(ledger).groupBy("utr").agg(*aggs)
-    return grouped.select(
-        F.col("utr").alias(f"{prefix}utr"),
-        F.col("n").alias(f"{prefix}n"),
-        *[
-            (F.col(c) if c in REPRESENTATIVE_COLUMNS else F.col(f"_row.{c}")).alias(f"{prefix}{c}")
-            for c in wanted
-        ],
+        aggs.append(F.min(F.struct(*rest)).alias("rest"))
+    return ledger.groupBy("utr").agg(*aggs)
+
+
+def merge_groups(before: DataFrame, added: DataFrame) -> DataFrame:
+    """The groups of two sets of rows as if they had been grouped together."""
+    aggs = [F.sum("n").alias("n"), *[F.min(c).alias(c) for c in [*REPRESENTATIVE_COLUMNS, "rest"]]]
+    return before.unionByName(added).groupBy("utr").agg(*aggs)
+
+
+def _prefixed(groups: DataFrame, prefix: str) -> DataFrame:
+    rest = groups.schema["rest"].dataType.names
+    return groups.select(
+        *[F.col(c).alias(prefix + c) for c in ["utr", "n", *REPRESENTATIVE_COLUMNS]],
+        *[F.col(f"rest.{c}").alias(prefix + c) for c in rest],
     )
 
 
@@ -125,8 +107,12 @@ def keyed_comparison(switch: DataFrame, bank: DataFrame, columns: list[str] | No
     """
     if columns is not None:
         columns = sorted(set(columns) | {"amount_minor", "status", "settlement_date"})
-    s = key_groups(switch, "s_", columns)
-    b = key_groups(bank, "b_", columns)
+    return compare_groups(key_groups(switch, columns), key_groups(bank, columns))
+
+
+def compare_groups(switch: DataFrame, bank: DataFrame) -> DataFrame:
+    """The keyed comparison of two sides that are grouped already."""
+    s, b = _prefixed(switch, "s_"), _prefixed(bank, "b_")
     s_n = F.coalesce(F.col("s_n"), F.lit(0))
     b_n = F.coalesce(F.col("b_n"), F.lit(0))
     same = [F.col(f"s_{c}") == F.col(f"b_{c}") for c in ("amount_minor", "status", "settlement_date")]

@@ -116,10 +116,9 @@ def duplicate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, staged=False, pairs_only=True).duplicate_exceptions
 
 
-def duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record id behind each repeated reference."""
-    s, b = _ledgers(spark, data_dir)
-    return duplicates.duplicate_copies(s, b)
+def duplicate_copy_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record behind each repeated reference, one row each."""
+    return duplicates.duplicate_copy_records(*_ledgers(spark, data_dir))
 
 
 # Exact pass -------------------------------------------------------------------------
@@ -148,9 +147,9 @@ def exact_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Fuzzy pass -------------------------------------------------------------------------
 
 
-def fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate pair of the fuzzy pass (an audit view; quadratic in a block)."""
-    return fuzzy.candidate_pairs(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
+def fuzzy_block_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks of leftover rows that can match each other, with their sizes."""
+    return fuzzy.block_links(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
 
 
 def fuzzy_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +157,6 @@ def fuzzy_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.candidate_counts(_run(spark, data_dir).fuzzy)
 
 
-def fuzzy_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate pairs ranked per switch record."""
-    return fuzzy.ranked_candidates(fuzzy.candidate_pairs(*_run(spark, data_dir, include_fuzzy=False).exact_residuals))
-
-
 def fuzzy_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
     """AMBIGUOUS exceptions of the fuzzy pass."""
     return _run(spark, data_dir).fuzzy_ambiguous
@@ -188,21 +182,6 @@ def fuzzy_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.block_sizes(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
 
 
-def ambiguous_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ranked candidates of every switch record reported AMBIGUOUS."""
-    run = _run(spark, data_dir)
-    ranked = fuzzy.ranked_candidates(fuzzy.candidate_pairs(*run.exact_residuals))
-    ambiguous = run.fuzzy_ambiguous.select("switch_record_id")
-    bank_counts = run.fuzzy.bank.where(F.col("candidate_count") >= 1).select(
-        F.col("record_id").alias("bank_record_id"), F.col("candidate_count").alias("bank_candidate_count")
-    )
-    return (
-        ranked.join(ambiguous, "switch_record_id", "left_semi")
-        .join(bank_counts, "bank_record_id", "inner")
-        .select("switch_record_id", "bank_record_id", "candidate_rank", "date_distance", "bank_candidate_count", "bank_utr")
-    )
-
-
 # Classification and results -----------------------------------------------------------
 
 
@@ -284,7 +263,7 @@ def reconcile_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile, then score the written outputs against the manifest; return the report."""
     out, _ = _reconciled_run_dir(spark, data_dir, "verify")
-    return run_verify(spark, table_path(data_dir, MANIFEST_TABLE), out).report
+    return run_verify(spark, table_path(data_dir, MANIFEST_TABLE), out, check=False).report
 
 
 def sink_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +283,7 @@ def sink_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary and verification report as JSON; return the summary read back."""
     out, summary = _reconciled_run_dir(spark, data_dir, "reports")
-    run_verify(spark, table_path(data_dir, MANIFEST_TABLE), out)
+    run_verify(spark, table_path(data_dir, MANIFEST_TABLE), out, check=False)
     return summary
 
 
@@ -432,12 +411,15 @@ def build_defect_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of the defects injected into the trusted ledger."""
     clean = _clean(spark, data_dir)
     assigned = inject.assign_defects(clean, inject.defect_quotas(clean.count()), INJECTION_SEED)
-    return inject.defect_manifest(assigned, INJECTION_SEED)
+    labels, _ = inject.defect_manifest(assigned, INJECTION_SEED)
+    return labels
 
 
 def _generate_and_write(spark: SparkSession, data_dir: str, job: str) -> tuple[inject.LabelledLedgers, dict[str, str]]:
-    labelled = inject.generate_labelled(spark, _clean(spark, data_dir), seed=INJECTION_SEED)
     out = new_run_dir(spark, job)
+    labelled = inject.generate_labelled(
+        spark, _clean(spark, data_dir), seed=INJECTION_SEED, stage_dir=f"{out}/assigned"
+    )
     paths = inject.write_dataset(labelled, f"{out}/input", f"{out}/oracle")
     return labelled, paths
 
@@ -467,7 +449,7 @@ def demo_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     _, paths = _generate_and_write(spark, data_dir, "demo")
     out = paths["switch"].rsplit("/", 2)[0] + "/output"
     run_reconcile(spark, paths["switch"], paths["bank"], out, as_of=REPORT_AS_OF)
-    return run_verify(spark, paths["manifest"], out).metrics
+    return run_verify(spark, paths["manifest"], out, check=False).metrics
 
 
 # Operational reports ---------------------------------------------------------------------
@@ -520,50 +502,29 @@ def top_counterparties_by_exceptions(spark: SparkSession, data_dir: str) -> Data
 
 # Continuous and daily reconciliation -------------------------------------------------------
 
-# Days that land one at a time in the daily job, after an initial load of
-# everything earlier.
-LANDING_DAYS = 7
-
-
 def streaming_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the switch ledger's files against the bank table; return the final matches."""
     out = new_run_dir(spark, "stream")
     matches, _ = stream.streaming_reconcile(
-        spark,
-        data_dir,
-        table_path(data_dir, BANK_TABLE),
-        out,
-        file_glob=f"{SWITCH_TABLE}*.parquet",
-        as_of=REPORT_AS_OF,
+        spark, table_path(data_dir, SWITCH_TABLE), table_path(data_dir, BANK_TABLE), out, as_of=REPORT_AS_OF
     )
     return matches
 
 
 def incremental_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all but the last days at once, then land each remaining settlement
-    day in turn, carrying open items forward; return the per-landing summary."""
+    """Land both ledgers by settlement date, a week at a time, and return the
+    standing tables' sizes after each landing. Undated rows come first."""
     s, b = _ledgers(spark, data_dir)
-    day_rows = (
-        s.select("settlement_date").unionByName(b.select("settlement_date")).where(F.col("settlement_date").isNotNull())
-        .distinct()
-        .orderBy("settlement_date")
-        .collect()
-    )
-    days = [str(r[0]) for r in day_rows]
+    week = F.coalesce(F.date_trunc("week", "settlement_date").cast("date").cast("string"), F.lit("0001-01-01"))
+    s, b = s.withColumn("week", week), b.withColumn("week", week)
+    # One row per week of the period, whatever its number of records.
+    weeks = [r[0] for r in s.select("week").union(b.select("week")).distinct().orderBy("week").collect()]
     daily = stream.DailyReconciler(new_run_dir(spark, "daily"), as_of=REPORT_AS_OF)
-    if not days:
-        daily.land(spark, REPORT_AS_OF, s, b, None)
-        return daily.landing_summary(spark, [REPORT_AS_OF])
-    split = max(len(days) - LANDING_DAYS, 1)
-    first = days[split - 1]
-    early = F.col("settlement_date").isNull() | (F.col("settlement_date") <= F.lit(first).cast("date"))
-    daily.land(spark, first, s.where(early), b.where(early), None)
-    previous = first
-    for day in days[split:]:
-        on_day = F.col("settlement_date") == F.lit(day).cast("date")
-        daily.land(spark, day, s.where(on_day), b.where(on_day), previous)
-        previous = day
-    return daily.landing_summary(spark, [first, *days[split:]])
+    previous = None
+    for landed in weeks or [REPORT_AS_OF]:
+        daily.land(spark, landed, s.where(F.col("week") == landed), b.where(F.col("week") == landed), previous)
+        previous = landed
+    return daily.landing_summary(spark)
 
 
 def match_value_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

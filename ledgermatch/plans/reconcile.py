@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,6 @@ class Reconciliation:
     as_of: str | _dt.date | None
     rules: R.MatchRules
     _fuzzy: fuzzy.FuzzyResolution | None = field(default=None, repr=False)
-    _persisted: list[DataFrame] = field(default_factory=list, repr=False)
 
     # Duplicate and exact passes -------------------------------------------
     @property
@@ -115,7 +113,7 @@ class Reconciliation:
             self.keyed.select(F.lit("b").alias("kind"), F.col("b_n").alias("n"))
         )
 
-    # Staging and caching -------------------------------------------------------
+    # Staging -------------------------------------------------------
     def stage(self, path: str, include_fuzzy: bool = True) -> "Reconciliation":
         """Write the two shared intermediates as Parquet under ``path`` and
         return a reconciliation that reads them back.
@@ -143,19 +141,6 @@ class Reconciliation:
         staged._fuzzy = fuzzy.FuzzyResolution(spark.read.schema(records.schema).parquet(f"{base}/fuzzy"))
         return staged
 
-    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Reconciliation":
-        """Keep the two shared intermediates across the several output actions."""
-        self.keyed = self.keyed.persist(level)
-        self._fuzzy = None
-        self._fuzzy = fuzzy.FuzzyResolution(self.fuzzy.records.persist(level))
-        self._persisted = [self.keyed, self._fuzzy.records]
-        return self
-
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted = []
-
 
 def reconcile(
     switch: DataFrame,

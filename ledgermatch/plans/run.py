@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermatch import rules as R
 from ledgermatch.operators import scoring
 from ledgermatch.plans.reconcile import reconcile, run_summary
+from ledgermatch.session import path_exists
 from ledgermatch.sources import results as io
 from ledgermatch.sources.ledgers import scan_ledgers
 
 
 class VerificationFailed(AssertionError):
-    """Raised by :func:`run_verify` with ``check=True`` when the gate fails."""
+    """Raised by :func:`run_verify` when the gate fails."""
 
 
 def run_reconcile(
@@ -31,15 +32,17 @@ def run_reconcile(
     Both files must exist (a zero-row file is fine). The two shared
     intermediates are staged under ``<out_dir>/_stage`` (see
     :meth:`Reconciliation.stage`), so the ledgers are read and shuffled once.
-    Matches and exceptions replace the previous contents of their folders; any
-    previous verification report is replaced by an empty one; the summary is
-    written last, as the marker of a complete run. Returns the summary as read
-    back.
+    A previous summary and verification report are emptied before anything is
+    written, and the new summary comes last, so a summary row always marks a
+    complete run. Matches and exceptions replace the previous contents of their
+    folders. Returns the summary as read back.
     """
     switch, bank = scan_ledgers(spark, switch_path, bank_path)
+    for name, schema in ((io.SUMMARY, io.SUMMARY_SCHEMA), (io.VERIFICATION, scoring.REPORT_SCHEMA)):
+        if path_exists(spark, io.output_path(out_dir, name)):
+            io.clear_report(spark, io.output_path(out_dir, name), schema)
     run = reconcile(switch, bank, as_of, rules).stage(io.output_path(out_dir, io.STAGE))
     io.sink_results(run.matches, run.exceptions, out_dir)
-    io.clear_report(spark, io.output_path(out_dir, io.VERIFICATION), scoring.REPORT_SCHEMA)
     matches, exceptions = io.read_results(spark, out_dir)
     summary = run_summary(run.input_counts, matches, exceptions)
     io.write_report(summary, io.output_path(out_dir, io.SUMMARY))
@@ -61,11 +64,12 @@ def score(manifest: DataFrame, matches: DataFrame, exceptions: DataFrame) -> Dat
     return scoring.class_precision_recall(confusion)
 
 
-def run_verify(spark: SparkSession, manifest_path: str, out_dir: str, check: bool = False) -> Verification:
+def run_verify(spark: SparkSession, manifest_path: str, out_dir: str, check: bool = True) -> Verification:
     """Score a written run against a defect manifest and write the report.
 
-    The manifest and both outputs must exist. With ``check=True`` a failing
-    gate raises :class:`VerificationFailed` after the report is written.
+    The manifest and both outputs must exist. A failing gate raises
+    :class:`VerificationFailed` after the report is written, unless ``check`` is
+    False.
     """
     manifest = spark.read.parquet(manifest_path)
     matches, exceptions = io.read_results(spark, out_dir)

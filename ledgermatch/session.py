@@ -58,13 +58,16 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
-    Read from ``spark.checkpoint.dir``. A local-mode session without it gets a
+    Read from ``spark.checkpoint.dir``, or else the checkpoint folder set on the
+    running context. A local-mode session without it gets a
     fresh temporary folder, registered as its checkpoint folder; any other
     session without it is an error, because executors would not see a
     machine-local path.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        LOCAL_WORK_KEY, None
+    root = (
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get(LOCAL_WORK_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if root:
         return root.rstrip("/")
@@ -80,3 +83,9 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, under :func:`work_root`."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

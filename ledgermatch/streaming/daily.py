@@ -1,20 +1,19 @@
-"""Day-by-day reconciliation with standing result tables.
-
-Each landing takes the rows that arrived for one settlement day plus the
-items still open after the previous landing, reconciles them with the batch
-plan, and records:
-
-* ``matches/landed_on=<day>``: pairs matched at this landing (final);
-* ``closed_exceptions/landed_on=<day>``: DUPLICATE and exact-pair
-  disagreements found at this landing (final; those records leave the pool);
-* ``open/landed_on=<day>/{switch,bank,exceptions}``: records still unmatched
-  (missing or ambiguous) and their exceptions, carried into the next landing,
-  where a late counterpart can still match them.
-
-Every landing writes only its own folders, replacing them, so re-running a
-landing after a failure is harmless; the next landing reads the latest open
-items, so progress survives a restart. The current exception queue is the
-closed exceptions of all landings plus the open exceptions of the latest.
+"""Landing by landing reconciliation with standing result tables.
+
+What later landings need of earlier rows is one row per reference and side: how
+often it came, and its values. A landing groups its new rows, merges them into
+those groups, and reconciles from there. So a partner that comes late replaces a
+provisional fuzzy match, a late copy turns a match into a duplicate, and after
+each landing the tables equal a batch run over all rows so far, without reading
+those rows again.
+
+Under ``root``, each with a folder ``landed_on=<day>``:
+
+* ``switch_groups`` and ``bank_groups``: the references after that landing,
+* ``matches`` and ``exceptions``: the standing tables after that landing.
+
+A landing writes only its own folders and replaces them, so it may run again
+after a failure. Folders of landings that nobody continues from may be deleted.
 """
 
 from __future__ import annotations
@@ -22,29 +21,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
-from ledgermatch.operators.classify import exceptions_final
-from ledgermatch.plans.reconcile import reconcile
-from ledgermatch.sources.ledgers import LEDGER_NAMES, LEDGER_SCHEMA
-
-
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-
-
-def _write_day_partition(df: DataFrame, path: str, day: str) -> None:
-    (
-        df.withColumn("landed_on", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("landed_on")
-        .parquet(path)
-    )
+from ledgermatch.operators.keyed import compare_groups, key_groups, merge_groups
+from ledgermatch.plans.reconcile import Reconciliation
+from ledgermatch.sources.ledgers import LEDGER_NAMES
 
 
 @dataclass
@@ -55,83 +38,46 @@ class DailyReconciler:
     as_of: str | _dt.date | None = None
     rules: R.MatchRules = R.MatchRules()
 
-    def _p(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *parts])
-
-    def open_items(self, spark: SparkSession, day: str | None) -> tuple[DataFrame, DataFrame]:
-        """Switch and bank records left open by the landing of ``day`` (none before the first)."""
-        if day is None:
-            empty = spark.createDataFrame([], LEDGER_SCHEMA)
-            return empty, empty
-        return (
-            spark.read.schema(LEDGER_SCHEMA).parquet(self._p("open", f"landed_on={day}", "switch")),
-            spark.read.schema(LEDGER_SCHEMA).parquet(self._p("open", f"landed_on={day}", "bank")),
-        )
+    def _path(self, table: str, day: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}/landed_on={day}"
+
+    def _write(self, df: DataFrame, table: str, day: str) -> DataFrame:
+        path = self._path(table, day)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def land(
         self, spark: SparkSession, day: str, switch_rows: DataFrame, bank_rows: DataFrame, previous: str | None
     ) -> None:
-        """Reconcile one landing: the open items of ``previous`` plus the new rows."""
-        open_s, open_b = self.open_items(spark, previous)
-        switch = open_s.unionByName(switch_rows.select(*LEDGER_NAMES))
-        bank = open_b.unionByName(bank_rows.select(*LEDGER_NAMES))
-        run = reconcile(switch, bank, self.as_of, self.rules).stage(self._p("stage", f"landed_on={day}"))
-        _write_day_partition(run.matches, self._p("matches"), day)
-        closed = run.duplicate_exceptions.unionByName(run.exact_exceptions)
-        _write_day_partition(exceptions_final(closed, self.as_of, self.rules), self._p("closed_exceptions"), day)
-        res = run.fuzzy
-        matched_bank = run.fuzzy_matches.select(F.col("bank_record_id").alias("record_id"))
-        open_switch = res.switch.where(
-            ~((F.col("candidate_count") == 1) & (F.col("top.candidate_count") == 1))
-        ).select(*LEDGER_NAMES)
-        open_bank = res.bank.join(matched_bank, "record_id", "left_anti").select(*LEDGER_NAMES)
-        open_exc = exceptions_final(
-            run.fuzzy_ambiguous.unionByName(run.missing_exceptions), self.as_of, self.rules
-        )
-        _write(open_switch, self._p("open", f"landed_on={day}", "switch"))
-        _write(open_bank, self._p("open", f"landed_on={day}", "bank"))
-        _write(open_exc, self._p("open", f"landed_on={day}", "exceptions"))
-
-    def matches(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._p("matches"))
-
-    def exceptions(self, spark: SparkSession, latest: str) -> DataFrame:
-        """The current queue: all closed exceptions plus the latest open ones."""
-        closed = spark.read.parquet(self._p("closed_exceptions")).drop("landed_on")
-        try:
-            open_exc = spark.read.parquet(self._p("open", f"landed_on={latest}", "exceptions"))
-        except AnalysisException:
-            return closed
-        return closed.unionByName(open_exc)
-
-    def landing_summary(self, spark: SparkSession, days: list[str]) -> DataFrame:
-        """Per landing: matches made, closed exceptions, and items left open."""
-        per_day = (
-            self.matches(spark).select("landed_on", F.lit("matched").alias("what"))
-            .unionByName(spark.read.parquet(self._p("closed_exceptions")).select("landed_on", F.lit("closed").alias("what")))
+        """Add the rows that came on ``day`` to what stood after ``previous`` (None before the first)."""
+        sides = []
+        for table, rows in (("switch_groups", switch_rows), ("bank_groups", bank_rows)):
+            groups = key_groups(rows.select(*LEDGER_NAMES))
+            if previous is not None:
+                before = spark.read.schema(groups.schema).parquet(self._path(table, previous))
+                groups = merge_groups(before, groups)
+            sides.append(self._write(groups, table, day))
+        run = Reconciliation(compare_groups(*sides), self.as_of, self.rules).stage(self._path("stage", day))
+        self._write(run.matches, "matches", day)
+        self._write(run.exceptions, "exceptions", day)
+
+    def matches(self, spark: SparkSession, day: str) -> DataFrame:
+        """All matches as they stood after the landing of ``day``."""
+        return spark.read.parquet(self._path("matches", day))
+
+    def exceptions(self, spark: SparkSession, day: str) -> DataFrame:
+        """The exception queue as it stood after the landing of ``day``."""
+        return spark.read.parquet(self._path("exceptions", day))
+
+    def landing_summary(self, spark: SparkSession) -> DataFrame:
+        """Rows of both standing tables after each landing."""
+        root = self.root.rstrip("/")
+        rows = [
+            spark.read.schema("landed_on date, txn_id long").option("basePath", f"{root}/{t}").parquet(f"{root}/{t}")
+            .select("landed_on", F.lit(t).alias("what"))
+            for t in ("matches", "exceptions")
+        ]
+        count = lambda t: F.count_if(F.col("what") == t)
+        return rows[0].union(rows[1]).groupBy("landed_on").agg(
+            count("matches").alias("match_rows"), count("exceptions").alias("exception_rows")
         )
-        for d in days:
-            per_day = per_day.unionByName(
-                spark.read.parquet(self._p("open", f"landed_on={d}", "switch")).select(
-                    F.lit(d).cast("date").alias("landed_on"), F.lit("open_switch").alias("what")
-                )
-            ).unionByName(
-                spark.read.parquet(self._p("open", f"landed_on={d}", "bank")).select(
-                    F.lit(d).cast("date").alias("landed_on"), F.lit("open_bank").alias("what")
-                )
-            )
-        return (
-            per_day.groupBy(F.col("landed_on").cast("date").alias("landed_on"))
-            .pivot("what", ["matched", "closed", "open_switch", "open_bank"])
-            .agg(F.count(F.lit(1)))
-            .na.fill(0)
-            .select(
-                "landed_on",
-                F.col("matched").cast("bigint").alias("matched_rows"),
-                F.col("closed").cast("bigint").alias("closed_exception_rows"),
-                F.col("open_switch").cast("bigint").alias("open_switch_rows"),
-                F.col("open_bank").cast("bigint").alias("open_bank_rows"),
-            )
-        )
-
-

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch import rules as R
 from ledgermatch.plans.reconcile import reconcile
+from ledgermatch.session import path_exists
 from ledgermatch.sources import results as io
 from ledgermatch.sources.ledgers import LEDGER_NAMES, LEDGER_SCHEMA, normalize, read_ledger
 
@@ -57,10 +57,9 @@ class StreamingReconciler:
         )
 
     def staged_switch(self, spark: SparkSession) -> DataFrame:
-        try:
-            return normalize(spark.read.schema(LEDGER_SCHEMA).parquet(self.staged_path))
-        except AnalysisException:
+        if not path_exists(spark, self.staged_path):
             return spark.createDataFrame([], LEDGER_SCHEMA)
+        return normalize(spark.read.schema(LEDGER_SCHEMA).parquet(self.staged_path))
 
     def refresh(self, spark: SparkSession) -> None:
         """Reconcile everything staged so far and replace both outputs."""
@@ -75,26 +74,27 @@ class StreamingReconciler:
 
 def streaming_reconcile(
     spark: SparkSession,
-    switch_dir: str,
+    switch_path: str,
     bank_path: str,
     out_dir: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     as_of: str | _dt.date | None = None,
     rules: R.MatchRules = R.MatchRules(),
 ) -> tuple[DataFrame, DataFrame]:
-    """Process every switch file present in ``switch_dir`` (matching
-    ``file_glob``) as a stream, then return the matches and exceptions.
+    """Process every switch file present in ``switch_path``, a folder or a single
+    file, as a stream, then return the matches and exceptions.
 
     Progress is kept in ``<out_dir>/_stream_checkpoint``: calling again with
     the same ``out_dir`` after a stop, or after new files landed, resumes
     where the previous run ended.
     """
     handler = StreamingReconciler(bank_path, out_dir, as_of, rules)
-    reader = spark.readStream.schema(LEDGER_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(LEDGER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(switch_dir)
+    # Spark watches plain paths only if they are folders; a pattern may name a file too.
+    path = switch_path.rstrip("/")
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{handler.out_dir}/{CHECKPOINT}")
@@ -102,8 +102,7 @@ def streaming_reconcile(
         .start()
     )
     query.awaitTermination()
-    try:
-        return io.read_results(spark, handler.out_dir)
-    except AnalysisException:
+    if not path_exists(spark, io.output_path(handler.out_dir, io.EXCEPTIONS)):
+        # No file has come yet: every bank record is open.
         handler.refresh(spark)
-        return io.read_results(spark, handler.out_dir)
+    return io.read_results(spark, handler.out_dir)

@@ -32,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 D1 = dt.date(2024, 1, 1)
-T1 = dt.datetime(2024, 1, 1, 9, 0)
+T1 = dt.datetime(2024, 1, 1, 14, 20)
 
 
 def row(
@@ -41,7 +41,7 @@ def row(
     utr: str | None,
     amount: int | None = 100,
     status: str | None = "SETTLED",
-    counterparty: str | None = "ACME-RETAIL-12345",
+    counterparty: str | None = "Blue Heron Books",
     date: dt.date | None = D1,
     currency: str | None = "INR",
 ) -> tuple:

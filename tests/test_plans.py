@@ -19,7 +19,7 @@ def plan_text(df) -> str:
 
 def test_pipeline_jobs_have_no_cartesian_product_or_python(spark):
     folder = data_dir("sf0.001")
-    for name in ["exceptions_final", "matches_final", "fuzzy_ranked", "class_confusion", "record_outcomes", "assign_defects"]:
+    for name in ["exceptions_final", "matches_final", "fuzzy_block_links", "class_confusion", "record_outcomes", "assign_defects"]:
         text = plan_text(getattr(jobs, name)(spark, folder))
         for bad in FORBIDDEN:
             assert bad not in text, (name, bad)

@@ -158,16 +158,10 @@ def test_null_amount_or_counterparty_has_no_candidate(spark):
     assert len(e) == 2
 
 
-def test_ambiguity_names_the_rank_one_candidate(spark):
-    m, e = outcome(
-        spark,
-        [row("S-1", 1, "UTR-SWITCH-ONE")],
-        [row("B-1", 11, "UTR-BANK-ONE"), row("B-2", 12, "UTR-BANK-TWO")],
-    )
-    assert m == []
-    assert [(x["exception_class"], x["switch_record_id"], x["bank_record_id"]) for x in e] == [
-        (R.AMBIGUOUS, "S-1", "B-1")
-    ]
+def test_three_candidates_name_the_smallest_bank_id(spark):
+    banks = [row(f"B-{n}", 40 + n, f"paid-{n}") for n in (7, 3, 5)]
+    m, e = outcome(spark, [row("S-4", 4, "order-4")], banks)
+    assert not m and [(x["exception_class"], x["bank_record_id"]) for x in e] == [(R.AMBIGUOUS, "B-3")]
 
 
 def test_ids_rank_as_strings(spark):

@@ -48,16 +48,30 @@ def test_rerun_replaces_outputs_and_clears_the_old_report(spark):
     manifest.write.parquet(f"{base}/manifest")
     out = f"{base}/out"
     run_reconcile(spark, s, b, out, as_of="2024-01-05")
-    v = run_verify(spark, f"{base}/manifest", out)
+    v = run_verify(spark, f"{base}/manifest", out, check=False)
     assert v.passes is False
     with pytest.raises(VerificationFailed):
-        run_verify(spark, f"{base}/manifest", out, check=True)
+        run_verify(spark, f"{base}/manifest", out)
     s2, b2 = write_ledgers(spark, f"{base}/again", [row("S-1", 1, "U1")], [row("B-1", 1, "U1", date=day(2))])
     run_reconcile(spark, s2, b2, out, as_of="2024-01-05")
     assert spark.read.schema(io.REPORT_SCHEMA).json(f"{out}/verification").count() == 0
     matches, exceptions = io.read_results(spark, out)
     assert matches.count() == 0 and exceptions.count() == 1
-    assert run_verify(spark, f"{base}/manifest", out, check=True).passes is True
+    assert run_verify(spark, f"{base}/manifest", out).passes is True
+
+
+def test_run_that_stops_half_way_leaves_no_summary(spark, monkeypatch):
+    base = new_run_dir(spark, "test-half")
+    s, b = write_ledgers(spark, base, [row("S-1", 1, "U1")], [row("B-1", 1, "U1")])
+    run_reconcile(spark, s, b, f"{base}/out")
+
+    def stop(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(io, "sink_results", stop)
+    with pytest.raises(OSError):
+        run_reconcile(spark, s, b, f"{base}/out")
+    assert io.read_report(spark, f"{base}/out/summary", io.SUMMARY_SCHEMA).count() == 0
 
 
 def test_absent_inputs_fail(spark):

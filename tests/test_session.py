@@ -1,10 +1,8 @@
-"""Session settings, the work folder and the small-input spreading rule."""
+"""Session settings and the work folder."""
 
 from __future__ import annotations
 
-from ledgermatch.operators.keyed import spread_small_input
 from ledgermatch.session import new_run_dir, work_root
-from tests.conftest import data_dir, ledger, row
 
 
 def test_session_defaults(spark):
@@ -16,14 +14,3 @@ def test_run_dirs_are_fresh_and_under_the_work_root(spark):
     a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert a != b
     assert a.startswith(work_root(spark) + "/") and b.startswith(work_root(spark) + "/")
-
-
-def test_single_file_ledger_is_spread_before_grouping(spark):
-    df = spark.read.parquet(data_dir("sf0.001") + "/switch_ledger.parquet")
-    plan = spread_small_input(df)._jdf.queryExecution().executedPlan().toString()
-    assert "REPARTITION_BY_COL" in plan
-
-
-def test_in_memory_ledger_keeps_partial_aggregation(spark):
-    df = ledger(spark, [row("S-1", 1, "U1")])
-    assert spread_small_input(df) is df

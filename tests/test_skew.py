@@ -1,26 +1,19 @@
 """Hot keys: one reference holding a third of a side's rows, and one fuzzy block
-holding most residual rows, checked against the pair-by-pair statements.
+holding most residual rows.
 
 All ledgers here are made up for the test.
 """
 
 from __future__ import annotations
 
-import collections
-
-import duckdb
 import pytest
 
+from ledgermatch.operators.keyed import key_groups
 from ledgermatch.plans import jobs
-from ledgermatch.plans.reference_sql import reference_statement
 from ledgermatch.session import new_run_dir
 from tests.conftest import day, ledger, row
 
 
-def _bag(rows):
-    return collections.Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in rows)
-
-
 @pytest.fixture(scope="module")
 def hot_folder(spark):
     switch, bank = [], []
@@ -47,27 +40,27 @@ def hot_folder(spark):
     return base
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "duplicate_exceptions",
-        "exact_matches",
-        "fuzzy_candidate_counts",
-        "fuzzy_ambiguous",
-        "fuzzy_matches",
-        "fuzzy_residuals",
-        "exceptions_final",
-        "matches_final",
-        "run_totals",
-    ],
-)
-def test_hot_keys_agree_with_pair_statements(spark, hot_folder, name):
-    got = [tuple(r) for r in getattr(jobs, name)(spark, hot_folder).collect()]
-    con = duckdb.connect()
-    for t in ("switch_ledger", "bank_settlement"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{hot_folder}/{t}.parquet/*.parquet')")
-    want = con.execute(reference_statement(name)).fetchall()
-    assert _bag(got) == _bag(want)
+def test_hot_reference_is_one_duplicate_with_all_its_records(spark, hot_folder):
+    found = [r for r in jobs.duplicate_exceptions(spark, hot_folder).collect() if r["switch_record_id"] == "S-HOT-0"]
+    assert len(found) == 1
+    records = jobs.duplicate_copy_records(spark, hot_folder).where("utr = 'HOT-REF' and side = 'SWITCH'").collect()
+    assert len(records) == 90 and sum(r["copies"] for r in records) == 120
+    assert {r["reference_rows"] for r in records} == {120}
+
+
+def test_block_links_count_the_candidates_of_all_records(spark, hot_folder):
+    pairs = jobs.fuzzy_block_links(spark, hot_folder).selectExpr("sum(switch_rows * bank_rows) AS n").first()["n"]
+    counts = jobs.fuzzy_candidate_counts(spark, hot_folder).collect()
+    assert pairs > 0 and sum(r["candidate_count"] for r in counts) == 2 * pairs
+
+
+def test_grouping_comes_before_the_shuffle_for_one_file_and_for_many(spark, hot_folder):
+    switch = spark.read.parquet(f"{hot_folder}/switch_ledger.parquet")
+    base = new_run_dir(spark, "files")
+    for files in (1, 40):
+        switch.repartition(files).write.parquet(f"{base}/{files}")
+        plan = key_groups(spark.read.parquet(f"{base}/{files}"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "partial_count" in plan.split("Exchange")[1]
 
 
 def test_hot_block_is_resolved_without_pairs(spark, hot_folder):

@@ -6,11 +6,13 @@ import collections
 
 from pyspark.sql import functions as F
 
+from ledgermatch import rules as R
+from ledgermatch.plans import jobs
 from ledgermatch.plans.reconcile import reconcile
 from ledgermatch.session import new_run_dir
 from ledgermatch.sources.ledgers import read_ledger
 from ledgermatch.streaming import DailyReconciler, streaming_reconcile
-from tests.conftest import data_dir
+from tests.conftest import data_dir, day, ledger, row
 
 
 def bag(df):
@@ -59,31 +61,64 @@ def test_stream_of_files_ends_with_the_batch_result(spark):
     assert staged.count() == switch.count()
 
 
-def test_daily_landings_match_everything_that_can_match(spark):
-    root = new_run_dir(spark, "test-daily")
-    s = read_ledger(spark, data_dir("sf0.001") + "/switch_ledger.parquet")
-    b = read_ledger(spark, data_dir("sf0.001") + "/bank_settlement.parquet")
-    daily = DailyReconciler(root, as_of="2026-01-05")
-    cut = "2025-12-20"
-    early = F.col("settlement_date").isNull() | (F.col("settlement_date") <= F.lit(cut).cast("date"))
-    daily.land(spark, cut, s.where(early), b.where(early), None)
-    later = [r[0] for r in s.where(~early).select(F.col("settlement_date").cast("string")).distinct().orderBy(1).collect()]
-    prev = cut
-    for d in later:
-        on = F.col("settlement_date") == F.lit(d).cast("date")
-        daily.land(spark, d, s.where(on), b.where(on), prev)
-        prev = d
-    matched = daily.matches(spark)
-    ids = [r["switch_record_id"] for r in matched.collect()]
-    assert len(ids) == len(set(ids))
-    # Re-running the last landing replaces its own output only.
-    before = matched.count()
-    on = F.col("settlement_date") == F.lit(prev).cast("date")
-    daily.land(spark, prev, s.where(on), b.where(on), later[-2] if len(later) > 1 else cut)
-    assert daily.matches(spark).count() == before
-    bank_ids = [r["bank_record_id"] for r in daily.matches(spark).collect()]
-    assert len(bank_ids) == len(set(bank_ids))
-    known = {r[0] for r in s.select("record_id").collect()}
-    assert set(ids) <= known
-    summary = daily.landing_summary(spark, [cut, *later]).collect()
-    assert sum(r["matched_rows"] for r in summary) == before
+def test_stream_reads_tables_kept_as_a_file_or_as_a_folder(spark):
+    base = new_run_dir(spark, "test-stream")
+    for name in ("switch_ledger", "bank_settlement"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    want = bag(jobs.matches_final(spark, base))
+    assert want and bag(jobs.streaming_reconcile(spark, base)) == want
+    assert bag(jobs.streaming_reconcile(spark, data_dir("sf0.001"))) == want
+
+
+def test_stream_without_files_leaves_every_bank_record_open(spark):
+    base = new_run_dir(spark, "test-stream")
+    ledger(spark, []).write.parquet(f"{base}/switch")
+    ledger(spark, [row("B-1", 1, "U1")]).write.parquet(f"{base}/bank")
+    matches, exceptions = streaming_reconcile(spark, f"{base}/switch", f"{base}/bank", f"{base}/out")
+    assert matches.count() == 0 and exceptions.first()["exception_class"] == R.MISSING_IN_SWITCH
+
+
+def landed(spark, landings):
+    """The reconciler after landing pairs of switch and bank rows, and the last day."""
+    daily = DailyReconciler(new_run_dir(spark, "test-daily"), as_of="2024-01-05")
+    previous = None
+    for n, (switch, bank) in enumerate(landings, 1):
+        daily.land(spark, f"2024-01-{n:02d}", ledger(spark, switch), ledger(spark, bank), previous)
+        previous = f"2024-01-{n:02d}"
+    return daily, previous
+
+
+def test_late_exact_partner_replaces_a_fuzzy_match(spark):
+    first = ([row("S-1", 1, "U1")], [row("B-9", 9, "OTHER")])
+    daily, day_1 = landed(spark, [first])
+    assert daily.matches(spark, day_1).first()["bank_record_id"] == "B-9"
+    daily, day_2 = landed(spark, [first, ([], [row("B-1", 1, "U1", date=day(2))])])
+    assert daily.matches(spark, day_2).count() == 0
+    found = {r["exception_class"]: r["bank_record_id"] for r in daily.exceptions(spark, day_2).collect()}
+    assert found == {R.LATE_SETTLEMENT: "B-1", R.MISSING_IN_SWITCH: "B-9"}
+
+
+def test_late_copy_makes_a_match_a_duplicate(spark):
+    daily, last = landed(spark, [([row("S-1", 1, "U1")], [row("B-1", 1, "U1")]), ([], [row("B-1-DUP", 1, "U1")])])
+    assert daily.matches(spark, last).count() == 0
+    assert [r["exception_class"] for r in daily.exceptions(spark, last).collect()] == [R.DUPLICATE]
+
+
+def test_landing_again_replaces_what_it_wrote(spark):
+    daily, last = landed(spark, [([row("S-1", 1, "U1")], [row("B-1", 1, "U1")])])
+    daily.land(spark, last, ledger(spark, []), ledger(spark, []), None)
+    assert daily.matches(spark, last).count() == daily.exceptions(spark, last).count() == 0
+
+
+def test_all_landings_end_with_the_batch_result(spark):
+    s, b = (read_ledger(spark, f"{data_dir('odd')}/{n}.parquet") for n in ("switch_ledger", "bank_settlement"))
+    daily, previous = DailyReconciler(new_run_dir(spark, "test-daily"), as_of="2026-01-05"), None
+    part = F.pmod(F.hash("record_id"), F.lit(3))
+    for n in range(3):
+        daily.land(spark, f"2026-01-0{n + 1}", s.where(part == n), b.where(part == n), previous)
+        previous = f"2026-01-0{n + 1}"
+    batch = reconcile(s, b, as_of="2026-01-05")
+    assert bag(daily.matches(spark, previous)) == bag(batch.matches)
+    assert bag(daily.exceptions(spark, previous)) == bag(batch.exceptions)
+    sizes = daily.landing_summary(spark).orderBy("landed_on").collect()
+    assert len(sizes) == 3 and sizes[-1]["match_rows"] == batch.matches.count()
