@@ -512,17 +512,17 @@ def streaming_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land both ledgers by settlement date, a week at a time, and return the
+    """Land both ledgers by settlement date, a month at a time, and return the
     standing tables' sizes after each landing. Undated rows come first."""
     s, b = _ledgers(spark, data_dir)
-    week = F.coalesce(F.date_trunc("week", "settlement_date").cast("date").cast("string"), F.lit("0001-01-01"))
-    s, b = s.withColumn("week", week), b.withColumn("week", week)
-    # One row per week of the period, whatever its number of records.
-    weeks = [r[0] for r in s.select("week").union(b.select("week")).distinct().orderBy("week").collect()]
+    month = F.coalesce(F.date_trunc("month", "settlement_date").cast("date").cast("string"), F.lit("0001-01-01"))
+    s, b = s.withColumn("month", month), b.withColumn("month", month)
+    # One row per month of the period, whatever its number of records.
+    months = [r[0] for r in s.select("month").union(b.select("month")).distinct().orderBy("month").collect()]
     daily = stream.DailyReconciler(new_run_dir(spark, "daily"), as_of=REPORT_AS_OF)
     previous = None
-    for landed in weeks or [REPORT_AS_OF]:
-        daily.land(spark, landed, s.where(F.col("week") == landed), b.where(F.col("week") == landed), previous)
+    for landed in months or [REPORT_AS_OF]:
+        daily.land(spark, landed, s.where(F.col("month") == landed), b.where(F.col("month") == landed), previous)
         previous = landed
     return daily.landing_summary(spark)
 
