@@ -33,6 +33,7 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # Strings like <|endoftext|> inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.largest_id = max(self.tokenizer.get_vocab().values())
         self.leading_blank = leading_blank
         self.known: dict[str, bytes] = {}
         # How byte-level vocabularies spell the characters of plain words.

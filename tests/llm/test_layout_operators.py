@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from ledgermatch.llm import neighbours, packing, sharding, token_files
 from ledgermatch.session import new_run_dir
 from tokenizers import Tokenizer
@@ -28,13 +29,16 @@ def whole(name, text):
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
 
 
-def test_token_files_hold_the_ids_in_document_order(spark):
+@pytest.mark.parametrize("end_id, id_bytes", [(2, 2), (70_000, 4)])
+def test_token_files_hold_the_ids_in_document_order(spark, end_id, id_bytes):
     path = new_run_dir(spark, "token-test")
-    parts = token_files.write_token_files(documents(spark), path, vocabulary("word_bpe_49k.json"), 2)
+    parts = token_files.write_token_files(documents(spark), path, vocabulary("word_bpe_49k.json"), end_id)
+    assert {r.id_bytes for r in parts.collect()} == {id_bytes}
     got = token_files.read_token_files(spark, path, parts).orderBy("doc_id").collect()
     start = 0
     for row, doc_id in zip(got, sorted(TEXTS), strict=True):
         ids = whole("word_bpe_49k.json", TEXTS[doc_id])
+        ids[-1] = end_id
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
