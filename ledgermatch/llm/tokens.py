@@ -12,11 +12,14 @@ import os
 import re
 from array import array
 
-# Words one worker remembers; beyond that it starts afresh, with equal results.
+# After so many words a worker sets its memory aside and starts another. Words
+# met again move over from the one set aside; the rest go with the next change.
 REMEMBERED = 600_000
 
-# Letters without decompositions or odd cases, then marks that split off as one piece.
-PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?|]*)")
+# Letters without decompositions or odd cases, then marks that split off as one piece;
+# after a line end, which is a piece too, the same again.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[!#$%&*,.:;?|]+"
+PLAIN_WORD = re.compile(f"( ?{_LETTERS})({_MARKS})?(?:(\n)({_LETTERS})({_MARKS})?)?")
 
 
 class WordwiseEncoder:
@@ -36,9 +39,10 @@ class WordwiseEncoder:
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self.leading_blank = leading_blank
         self.known: dict[str, bytes] = {}
+        self.set_aside: dict[str, bytes] = {}
         # How byte-level vocabularies spell the characters of plain words.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelling = {c: spell(chr(c))[0][0] for c in range(32, 256)}
+        self.spelling = {c: spell(chr(c))[0][0] for c in (10, *range(32, 256))}
 
     def words(self, text: str) -> list[str]:
         """Parts of ``text`` that encode independently of each other."""
@@ -50,7 +54,7 @@ class WordwiseEncoder:
         return [parts[0], *(" " + p for p in parts[1:])]
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of a run of plain letters or of marks, which the merges see as it is."""
+        """Ids of a run of plain letters, of marks or of a line end, which the merges see as it is."""
         if piece not in self.known:
             spelled = (piece if self.leading_blank else piece.lower()).translate(self.spelling)
             self.known[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
@@ -61,13 +65,14 @@ class WordwiseEncoder:
         needed = set().union(*split)
         new = needed.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+            self.set_aside, self.known = self.known, {}
             new = needed
         other = []
         for word in new:
-            if plain := PLAIN_WORD.fullmatch(word):
-                letters, marks = plain.groups()
-                self.known[word] = self._piece(letters) + (self._piece(marks) if marks else b"")
+            if ids := self.set_aside.get(word):
+                self.known[word] = ids
+            elif plain := PLAIN_WORD.fullmatch(word):
+                self.known[word] = b"".join([self._piece(p) for p in plain.groups() if p])
             else:
                 other.append(word)
         for i in range(0, len(other), 10_000):
