@@ -3,7 +3,8 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``switch_ledger.parquet``, ``bank_settlement.parquet``,
 ``defect_manifest.parquet`` and ``clean_ledger.parquet``, and returns a
-DataFrame. Jobs that write (reconcile, sinks, dataset generation) write into
+DataFrame. Jobs on restated ledgers also read ``switch_updates.parquet`` and
+``bank_updates.parquet``. Jobs that write (reconcile, sinks, dataset generation) write into
 a fresh folder under the session's work folder (see
 :func:`ledgermatch.session.new_run_dir`).
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch import streaming as stream
-from ledgermatch.operators import classify, duplicates, fuzzy, inject, scoring
+from ledgermatch.operators import classify, duplicates, fuzzy, inject, restate, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
 from ledgermatch.plans import reports
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
@@ -35,6 +36,8 @@ SWITCH_TABLE = "switch_ledger"
 BANK_TABLE = "bank_settlement"
 MANIFEST_TABLE = "defect_manifest"
 CLEAN_TABLE = "clean_ledger"
+SWITCH_UPDATES_TABLE = "switch_updates"
+BANK_UPDATES_TABLE = "bank_updates"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -530,3 +533,40 @@ def incremental_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
 def match_value_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched rows and money per match reason (exact or fuzzy rescue)."""
     return reports.match_value_by_reason(_run(spark, data_dir).matches)
+
+
+def ledger_balance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between the ledgers' money totals, per currency and outcome."""
+    return reports.ledger_balance_bridge(*_ledgers(spark, data_dir), record_outcomes(spark, data_dir))
+
+
+def counterparty_residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leftover rows, candidates and accepted pairs per counterparty prefix."""
+    return reports.counterparty_residual_profile(_run(spark, data_dir))
+
+
+# Restated ledgers ---------------------------------------------------------------------------
+
+
+def restate_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both ledgers with later deliveries merged in, and return their rows.
+
+    Each goes to its own folder. Its files hold the nine ledger columns; the
+    delivery day of a row's version is in the name of the folder around them.
+    """
+    out, sides = new_run_dir(spark, "restated"), []
+    updates = (SWITCH_UPDATES_TABLE, BANK_UPDATES_TABLE)
+    for side, ledger, table in zip((R.SWITCH, R.BANK), _ledgers(spark, data_dir), updates):
+        restated = restate.restate(ledger, spark.read.parquet(table_path(data_dir, table)))
+        path = f"{out}/{side.lower()}"
+        restated.write.partitionBy("delivered_on").parquet(path)
+        sides.append(tag_side(spark.read.schema(restated.schema).parquet(path), side))
+    return sides[0].unionByName(sides[1])
+
+
+def exception_queue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exceptions opened, closed and still open once later deliveries are merged in."""
+    restated = restate_ledgers(spark, data_dir)
+    later = reconcile(*(restated.where(F.col("side") == x).select(*LEDGER_NAMES) for x in (R.SWITCH, R.BANK)), REPORT_AS_OF)
+    later = later.stage(new_run_dir(spark, "stage"))
+    return reports.exception_queue_delta(_run(spark, data_dir).exceptions, later.exceptions)

@@ -8,11 +8,11 @@ only on keys that are unique on at least one side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
-from ledgermatch.functions.expressions import day_distance
+from ledgermatch.functions.expressions import counterparty_prefix, day_distance
 from ledgermatch.operators.keyed import MATCH_KEY, of_kind
 from ledgermatch.plans.reconcile import Reconciliation
 
@@ -175,3 +175,82 @@ def match_value_by_reason(matches: DataFrame) -> DataFrame:
     return matches.groupBy("match_reason", "detected_class").agg(
         F.count(F.lit(1)).alias("match_rows"), F.sum("amount_minor").cast("bigint").alias("amount_minor_total")
     )
+
+
+def exception_queue_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed between the exception queues of two runs, for the hand-over.
+
+    An exception is known by the record it names: its switch record, or its
+    bank record if it has none. One row per such record, with its class in each
+    queue: OPENED if only ``after`` names it, CLOSED if only ``before`` does,
+    else STILL_OPEN, also under another class or partner.
+    """
+
+    def named(exceptions: DataFrame, run: str) -> DataFrame:
+        side = F.when(F.col("switch_record_id").isNotNull(), R.SWITCH).otherwise(R.BANK)
+        return exceptions.select(
+            side.alias("record_side"),
+            F.coalesce("switch_record_id", "bank_record_id").alias("record_id"),
+            *(F.when(F.lit(run == r), F.col("exception_class")).alias(f"class_{r}") for r in ("before", "after")),
+        )
+
+    both = named(before, "before").unionByName(named(after, "after")).groupBy("record_side", "record_id").agg(
+        F.min("class_before").alias("class_before"), F.min("class_after").alias("class_after")
+    )
+    change = (
+        F.when(F.col("class_before").isNull(), "OPENED").when(F.col("class_after").isNull(), "CLOSED").otherwise("STILL_OPEN")
+    )
+    return both.select("record_side", "record_id", change.alias("change"), "class_before", "class_after")
+
+
+def ledger_balance_bridge(switch: DataFrame, bank: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What each outcome adds to the gap between the two ledgers' totals, per currency.
+
+    ``outcomes`` is :func:`record_outcomes` of the ledgers. Every ledger row
+    counts, repeated ones too; a NULL amount counts as 0. Currencies are taken
+    as stored and never converted.
+    """
+    rows = switch.select(F.lit(R.SWITCH).alias("side"), "record_id", "currency", "amount_minor").unionByName(
+        bank.select(F.lit(R.BANK).alias("side"), "record_id", "currency", "amount_minor")
+    )
+
+    def of(side: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("side") == side, value).otherwise(0)).cast("bigint")
+
+    amount = F.coalesce("amount_minor", F.lit(0))
+    return (
+        rows.join(outcomes, ["side", "record_id"])
+        .groupBy("currency", "outcome")
+        .agg(
+            of(R.SWITCH, F.lit(1)).alias("switch_rows"),
+            of(R.SWITCH, amount).alias("switch_amount_minor"),
+            of(R.BANK, F.lit(1)).alias("bank_rows"),
+            of(R.BANK, amount).alias("bank_amount_minor"),
+        )
+        .withColumn("difference_minor", F.col("bank_amount_minor") - F.col("switch_amount_minor"))
+    )
+
+
+def counterparty_residual_profile(run: Reconciliation) -> DataFrame:
+    """How the fuzzy pass fares per counterparty prefix, to tune its rules.
+
+    Counts the leftover rows of each side, the candidate pairs, the switch rows
+    that have any and the pairs accepted. Every leftover row already knows how
+    many candidates it has, so no pairs are formed.
+    """
+    switch, has = F.col("side") == R.SWITCH, F.col("candidate_count")
+    accepted = switch & (has == 1) & (F.col("top.candidate_count") == 1)
+    return (
+        run.fuzzy.records.groupBy(counterparty_prefix("counterparty", run.rules.prefix_length).alias("counterparty_prefix"))
+        .agg(
+            F.count_if(switch).alias("switch_rows"),
+            F.count_if(~switch).alias("bank_rows"),
+            F.sum(F.when(switch, has).otherwise(0)).alias("candidate_pairs"),
+            F.count_if(switch & (has > 0)).alias("switch_rows_with_candidates"),
+            F.count_if(accepted).alias("matched_pairs"),
+        )
+        .withColumn(
+            "resolved_share",
+            F.when(F.col("switch_rows") == 0, 0.0).otherwise(F.col("matched_pairs") / F.col("switch_rows")),
+        )
+    )
