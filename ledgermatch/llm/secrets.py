@@ -9,9 +9,11 @@ tell how new it is. Names and prose repeat what is there; random keys do not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -27,11 +29,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 SENSITIVE = re.compile(r"passw|secret|token|api_?key|credential|private|bearer|auth", re.ASCII | re.IGNORECASE)
 HINTS = ("passw", "secret", "token", "key", "credential", "private", "bearer", "auth")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+# Ends a sensitive context.
+WORD = re.compile(r"[^\W\d_]{3,}")
+# The rest of a key file whose last line is too short to be measured.
+LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/=]{1,15})(?=(?:\s|\\[nr])+-----END )")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,30}")
 # Characters of text on either side that count as surroundings.
 AROUND = 200
-NEAR = 48
 # Added compressed bytes for each character from which a string counts as new.
 NOVELTY = 0.6
 
@@ -66,22 +72,61 @@ def added_bytes(string: str, surroundings: str, identifiers: bytes) -> int:
     return len(compressor.compress(string.encode())) - len(compressor.compress(b""))
 
 
+def _overlap(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test of whether any of ``spans`` shares characters with a range."""
+    spans = sorted(spans)
+    starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return test
+
+
 def novel_spans(text: str, lower: str, taken: list[Span], identifiers: bytes, novelty: float = NOVELTY) -> list[Span]:
-    """Strings soon after a sensitive word that hardly compress, outside the spans ``taken``."""
-    found: dict[int, Span] = {}
-    for place in _sensitive_places(text, lower):
-        for m in CANDIDATE.finditer(text, place.end(), place.end() + NEAR + 256):
-            start, end = m.span()
-            if start > place.end() + NEAR:
-                break
-            end = CANDIDATE.match(text, start).end()
-            string = text[start:end]
-            if start in found or not _mixed(string) or any(a < end and start < b for a, b, _ in taken):
+    """Strings in a sensitive context that hardly compress, outside the spans ``taken``.
+
+    The context reaches ``AROUND`` characters to both sides of a sensitive word. From
+    each secret in it, it runs on to the next string on either side, unless words
+    stand between them: so it covers all lines of a key file and all parts of a token.
+    """
+    places = [m.span() for m in _sensitive_places(text, lower)]
+    if not places:
+        return []
+    near, known = _overlap(places), _overlap([(a, b) for a, b, _ in taken])
+    strings = [m.span() for m in CANDIDATE.finditer(text) if _mixed(m[0])]
+
+    def new(start: int, end: int) -> bool:
+        around = text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
+        return added_bytes(text[start:end], around, identifiers) >= novelty * (end - start)
+
+    def secrets_in(start: int, end: int) -> list[tuple[int, int]]:
+        """The string if it is new, or else its new parts between sensitive words."""
+        if new(start, end):
+            return [(start, end)]
+        words = [m.span() for m in SENSITIVE.finditer(text, start, end)]
+        parts = zip([start, *(b for _, b in words)], [*(a for a, _ in words), end]) if words else ()
+        return [(a, b) for a, b in parts if b - a >= SHORTEST and _mixed(text[a:b]) and new(a, b)]
+
+    found: list[tuple[int, int]] = []
+    waiting = [i for i, (start, end) in enumerate(strings) if near(start - AROUND, end + AROUND)]
+    seen = set(waiting)
+    while waiting:
+        i = waiting.pop()
+        start, end = strings[i]
+        if not known(start, end):
+            own = secrets_in(start, end)
+            if not own:
                 continue
-            around = text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
-            if added_bytes(string, around, identifiers) >= novelty * len(string):
-                found[start] = (start, end, "novel")
-    return list(found.values())
+            found += own
+        if last := LAST_LINE.match(text, end):
+            found.append(last.span(1))
+        for j, gap in ((i - 1, (strings[i - 1][1], start)), (i + 1, (end, strings[min(i + 1, len(strings) - 1)][0]))):
+            if 0 <= j < len(strings) and j not in seen and not WORD.search(text, *gap):
+                seen.add(j)
+                waiting.append(j)
+    return [(start, end, "novel") for start, end in found]
 
 
 def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
