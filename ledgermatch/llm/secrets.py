@@ -98,8 +98,10 @@ def novel_spans(text: str, lower: str, taken: list[Span], identifiers: bytes, no
     strings = [m.span() for m in CANDIDATE.finditer(text) if _mixed(m[0])]
 
     def new(start: int, end: int) -> bool:
-        around = text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
-        return added_bytes(text[start:end], around, identifiers) >= novelty * (end - start)
+        string = text[start:end]
+        # A key is no less new for standing there twice.
+        around = (text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]).replace(string, "")
+        return added_bytes(string, around, identifiers) >= novelty * len(string)
 
     def secrets_in(start: int, end: int) -> list[tuple[int, int]]:
         """The string if it is new, or else its new parts between sensitive words."""
@@ -130,15 +132,20 @@ def novel_spans(text: str, lower: str, taken: list[Span], identifiers: bytes, no
 
 
 def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
-    """The ``size`` words that most documents have near sensitive words, the commonest last."""
+    """The ``size`` words that most documents have near sensitive words, the commonest last.
+
+    Strings that could be secrets themselves give no words, however many documents have them.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             words: Counter = Counter()
             for text in rows["text"].fillna(""):
                 near: set[str] = set()
-                for m in _sensitive_places(text, text.lower()):
-                    near.update(IDENTIFIER.findall(text, max(0, m.start() - AROUND), m.end() + AROUND))
+                if places := [m.span() for m in _sensitive_places(text, text.lower())]:
+                    text = CANDIDATE.sub(lambda m: " " * len(m[0]) if _mixed(m[0]) else m[0], text)
+                for start, end in places:
+                    near.update(IDENTIFIER.findall(text, max(0, start - AROUND), end + AROUND))
                 words.update(near)
             if words:
                 yield pd.DataFrame({"word": list(words), "n": list(words.values())})
