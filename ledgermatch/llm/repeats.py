@@ -121,7 +121,8 @@ def _settled(found: DataFrame, length: int) -> DataFrame:
     group = Window.partitionBy("key")
     order = group.orderBy("content", "doc_id", "start")
     place = F.struct("doc_id", "start")
-    again = (F.lag("content").over(order) == F.col("content")) & (F.lag(place).over(order) != place)
+    # Removed spans of two documents can share a key; they are no copies of each other.
+    again = (F.col("end") == 0) & (F.lag("content").over(order) == F.col("content")) & (F.lag(place).over(order) != place)
     return (
         found.withColumn("again", F.coalesce(again, F.lit(False)))
         .withColumn("rows", F.count("*").over(group))
