@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
-BUCKETS = 1 << 12
+BUCKETS = 1 << 14
 TRUSTED_ROWS = 20_000
 # N-grams per bucket that the corpus lends to the trusted side, so that words
 # which few trusted documents could have count little.
 LENT = 4
 # In nats per n-gram.
-THRESHOLD = -0.15
+THRESHOLD = -0.1
 
 
 def _with(value: Column, body) -> Column:
@@ -53,6 +53,11 @@ def _windows(words: Column, size: int) -> Column:
     return F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, size))))
 
 
+def _grams(words: Column, order: int) -> Column:
+    """Hashes of all runs of one to ``order`` neighbouring words."""
+    return words if order == 1 else F.concat(*(_windows(words, size) for size in range(1, order + 1)))
+
+
 def _covered_words(windows: Column) -> Column:
     """How many words lie in a three-word window whose hash occurs twice or more."""
 
@@ -72,7 +77,7 @@ def _covered_words(windows: Column) -> Column:
 
 
 def log_ratios(
-    docs: DataFrame, trusted: DataFrame, order: int = 1, buckets: int = BUCKETS, trusted_rows: int = TRUSTED_ROWS
+    docs: DataFrame, trusted: DataFrame, order: int = 2, buckets: int = BUCKETS, trusted_rows: int = TRUSTED_ROWS
 ) -> list[float]:
     """Per bucket, the log of its share among trusted n-grams over its share in ``docs``.
 
@@ -89,7 +94,7 @@ def log_ratios(
     grams = (
         docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
         .join(F.broadcast(ids), "doc_id", "left")
-        .select("trusted", F.explode(_windows(F.col("words"), order)).alias("gram"))
+        .select("trusted", F.explode(_grams(F.col("words"), order)).alias("gram"))
     )
     bucket = F.col("gram").bitwiseAND(F.lit(buckets - 1).cast("long")).cast("int")
     counts = {r[0]: (r[1], r[2]) for r in grams.groupBy(bucket).agg(F.count("*"), F.count("trusted")).collect()}
@@ -100,13 +105,13 @@ def log_ratios(
 
 
 def judge(
-    docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, order: int = 1, buckets: int = BUCKETS
+    docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, order: int = 2, buckets: int = BUCKETS
 ) -> DataFrame:
     """``docs`` with counts, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the base rules with under 50 words or with over half its
     words in repeated three-word windows; it is kept if it passes them and its
-    ``score`` over n-grams of ``order`` words reaches ``threshold``. Null and
+    ``score`` over runs of one to ``order`` words reaches ``threshold``. Null and
     empty texts have no words, so they fail. Copies get equal verdicts. An empty
     table gives an empty result. ``buckets`` is a power of two. Windows are
     compared by 64-bit hash within one text. Own columns named like the added
@@ -121,10 +126,11 @@ def judge(
 
     def found(words: Column) -> Column:
         total = F.aggregate(
-            _windows(words, order), F.lit(0.0), lambda s, x: s + F.get(weights, x.bitwiseAND(mask).cast("int"))
+            _grams(words, order), F.lit(0.0), lambda s, x: s + F.get(weights, x.bitwiseAND(mask).cast("int"))
         )
         n = F.size(words).cast("long")
-        mean = F.when(n >= order, total / (n - (order - 1))).otherwise(F.lit(0.0))
+        grams = sum((F.greatest(n - k, F.lit(0)) for k in range(1, order)), n)
+        mean = F.when(n > 0, total / grams).otherwise(F.lit(0.0))
         return F.struct(
             n.alias("n_words"), _with(_windows(words, 3), _covered_words).alias("n_repeat_words"), mean.alias("score")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from ledgermatch.llm import quality
@@ -59,3 +60,12 @@ def test_unlike_trusted_text_is_dropped_and_copies_agree(spark):
 def test_no_trusted_text_and_no_rows(spark):
     assert judged(spark, [(1, PROSE, None)], []).first().score == 0
     assert judged(spark, [], [1]).count() == 0
+
+
+def test_shuffled_words_score_lower(spark):
+    words = PROSE.split()
+    shuffled = random.Random(3).sample(words, len(words))
+    rows = [(i, PROSE, None) for i in range(20)] + [(99, " ".join(shuffled), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    score = {r.doc_id: r.score for r in quality.judge(docs, docs.where("doc_id < 10").select("doc_id")).collect()}
+    assert score[99] < score[0]
