@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import (
-    byte_bpe, neighbours, packing, quality, repeats, secrets, sharding, simhash, token_files, toxicity,
+    byte_bpe, neighbours, packing, quality, quality_model, repeats, secrets, sharding, simhash, token_files, toxicity,
 )
 from ledgermatch.session import new_run_dir
 
@@ -23,6 +23,7 @@ REPEAT_BYTES = 100
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,6 +75,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each document to be good, from a classifier that never sees the held-out quarter of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    weights = quality_model.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return quality_model.score(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document with byte-level BPE, with digests of both results."""
     return byte_bpe.round_trip(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
