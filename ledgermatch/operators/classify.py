@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,14 @@ def _null_str() -> F.Column:
     return F.lit(None).cast("string")
 
 
-def missing_exceptions(switch_left: DataFrame, bank_left: DataFrame) -> DataFrame:
+def missing_exceptions(switch_left: DataFrame, bank_left: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Leftover switch rows are MISSING_IN_BANK, leftover bank rows MISSING_IN_SWITCH.
 
     ``side`` names where the record is absent; the absent side's id and
     reference are NULL.
     """
     s = switch_left.select(
+        *by,
         "txn_id",
         F.col("record_id").alias("switch_record_id"),
         _null_str().alias("bank_record_id"),
@@ -51,6 +53,7 @@ def missing_exceptions(switch_left: DataFrame, bank_left: DataFrame) -> DataFram
         F.lit(R.MISSING_IN_BANK_DETAIL).alias("detail"),
     )
     b = bank_left.select(
+        *by,
         "txn_id",
         _null_str().alias("switch_record_id"),
         F.col("record_id").alias("bank_record_id"),
@@ -64,19 +67,23 @@ def missing_exceptions(switch_left: DataFrame, bank_left: DataFrame) -> DataFram
     return s.unionByName(b)
 
 
-def exceptions_union(*parts: DataFrame) -> DataFrame:
+def exceptions_union(*parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Bag union of raw exception tables, no de-duplication."""
-    return reduce(lambda a, b: a.unionByName(b), [p.select(*RAW_EXCEPTION_COLUMNS) for p in parts])
+    return reduce(lambda a, b: a.unionByName(b), [p.select(*by, *RAW_EXCEPTION_COLUMNS) for p in parts])
 
 
 def exceptions_final(
-    raw: DataFrame, as_of: str | _dt.date | None = None, rules: R.MatchRules = R.MatchRules()
+    raw: DataFrame,
+    as_of: str | _dt.date | None = None,
+    rules: R.MatchRules = R.MatchRules(),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The exception queue: raw exceptions with detected class, severity and age bucket.
 
     ``as_of`` pins the aging date (default: today); the age itself is not output.
     """
     return raw.select(
+        *by,
         "txn_id",
         "switch_record_id",
         "bank_record_id",
@@ -110,6 +117,6 @@ def exception_aging(
     )
 
 
-def matches_final(*parts: DataFrame) -> DataFrame:
+def matches_final(*parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Bag union of exact and fuzzy matches in the fourteen match columns."""
-    return reduce(lambda a, b: a.unionByName(b), [p.select(*MATCH_COLUMNS) for p in parts])
+    return reduce(lambda a, b: a.unionByName(b), [p.select(*by, *MATCH_COLUMNS) for p in parts])

@@ -8,6 +8,8 @@ representative need not be a real row).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def duplicate_representatives(ledger: DataFrame, side: str) -> DataFrame:
     )
 
 
-def duplicate_exceptions(keyed: DataFrame) -> DataFrame:
+def duplicate_exceptions(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One DUPLICATE exception per repeated reference group.
 
     A side's columns are filled only where that side repeats the reference; a
@@ -65,6 +67,7 @@ def duplicate_exceptions(keyed: DataFrame) -> DataFrame:
     switch_utr = F.when(s_dup, F.col("s_utr"))
     bank_utr = F.when(b_dup, F.col("b_utr"))
     return of_kind(keyed, DUPLICATE_KEY).select(
+        *by,
         F.coalesce(F.when(s_dup, F.col("s_txn_id")), F.when(b_dup, F.col("b_txn_id"))).alias("txn_id"),
         F.when(s_dup, F.col("s_record_id")).alias("switch_record_id"),
         F.when(b_dup, F.col("b_record_id")).alias("bank_record_id"),

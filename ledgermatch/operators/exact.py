@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,22 +78,23 @@ def exact_pairs(keyed: DataFrame) -> DataFrame:
     return of_kind(keyed, *PAIR_KINDS).select(*cols)
 
 
-def _pair_view(keyed: DataFrame, kind: str) -> DataFrame:
+def _pair_view(keyed: DataFrame, kind: str, by: Sequence[str]) -> DataFrame:
     src = {"switch": "s_", "bank": "b_"}
     cols = []
     for name in EXACT_PAIR_COLUMNS:
         side, field = name.split("_", 1)
         cols.append(F.col(src[side] + field).alias(name))
-    return of_kind(keyed, kind).select(*cols)
+    return of_kind(keyed, kind).select(*by, *cols)
 
 
-def exact_matches(keyed: DataFrame) -> DataFrame:
+def exact_matches(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pairs whose amount, status and settlement date are all present and equal.
 
     Currency, counterparty, time and transaction id are not compared. Values
     in the output come from the switch row.
     """
-    return _pair_view(keyed, MATCH_KEY).select(
+    return _pair_view(keyed, MATCH_KEY, by).select(
+        *by,
         "switch_txn_id",
         "bank_txn_id",
         F.col("switch_txn_id").alias("txn_id"),
@@ -109,7 +112,7 @@ def exact_matches(keyed: DataFrame) -> DataFrame:
     )
 
 
-def exact_exceptions(keyed: DataFrame) -> DataFrame:
+def exact_exceptions(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pairs that definitely disagree, one class each: amount, then status, then date.
 
     A field only proves a disagreement when both sides carry it, so a pair
@@ -127,7 +130,8 @@ def exact_exceptions(keyed: DataFrame) -> DataFrame:
         .when(status, F.lit(R.STATUS_DETAIL))
         .otherwise(F.lit(R.LATE_DETAIL))
     )
-    return _pair_view(keyed, MISMATCH_KEY).select(
+    return _pair_view(keyed, MISMATCH_KEY, by).select(
+        *by,
         F.col("switch_txn_id").alias("txn_id"),
         "switch_record_id",
         "bank_record_id",
@@ -140,12 +144,12 @@ def exact_exceptions(keyed: DataFrame) -> DataFrame:
     )
 
 
-def exact_residuals(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def exact_residuals(keyed: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Rows left for the fuzzy pass, per side, as nine ledger columns.
 
     A row is left when its reference occurs once on its own side and not at
     all on the other; a lone NULL reference therefore stays.
     """
-    switch = side_rows(of_kind(keyed, SWITCH_ONLY_KEY), "s_")
-    bank = side_rows(of_kind(keyed, BANK_ONLY_KEY), "b_")
+    switch = side_rows(of_kind(keyed, SWITCH_ONLY_KEY), "s_", by)
+    bank = side_rows(of_kind(keyed, BANK_ONLY_KEY), "b_", by)
     return switch, bank

@@ -21,6 +21,7 @@ splits a hot block's rows across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -42,7 +43,8 @@ def _valid(df: DataFrame) -> F.Column:
 
 
 def _offsets(rules: R.MatchRules) -> F.Column:
-    return F.array(*[F.lit(k) for k in range(-rules.date_band_days, rules.date_band_days + 1)])
+    band = F.lit(rules.date_band_days)
+    return F.sequence(-band, band)
 
 
 def block_links(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules()) -> DataFrame:
@@ -80,6 +82,7 @@ class FuzzyResolution:
     """
 
     records: DataFrame
+    by: Sequence[str] = ()
 
     @property
     def switch(self) -> DataFrame:
@@ -92,7 +95,9 @@ class FuzzyResolution:
         return self.records.where(F.col("side") == R.BANK).drop("side", "top")
 
 
-def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules()) -> FuzzyResolution:
+def resolve(
+    switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.MatchRules(), by: Sequence[str] = ()
+) -> FuzzyResolution:
     """Decide every residual record of both sides without forming pairs.
 
     Four shuffles, all of block summaries except the last: (1) both sides'
@@ -104,7 +109,8 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
     (4) the rows are joined to the summary of their own block. Rows with a
     NULL amount, prefix or date form blocks with a NULL key, which never join
     (and are not filtered out, so the optimizer has no one-sided filter to
-    push into the keyed join below).
+    push into the keyed join below). Rows that differ in a column of ``by`` are
+    never candidates of each other; such columns may also hold the rules.
     """
     cols = list(switch_res.columns)
     rows = (
@@ -112,7 +118,8 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
         .unionByName(_with_prefix(bank_res, rules).withColumn("side", F.lit(R.BANK)))
     )
     is_switch = F.col("side") == R.SWITCH
-    blocks = rows.groupBy(*BLOCK).agg(
+    block = [*by, *BLOCK]
+    blocks = rows.groupBy(*block).agg(
         F.count(F.when(is_switch, F.lit(1))).alias("switch_rows"),
         F.count(F.when(~is_switch, F.lit(1))).alias("bank_rows"),
         F.min(F.when(~is_switch, F.struct("record_id", "utr", "txn_id", "settlement_date", "currency"))).alias("first"),
@@ -122,6 +129,7 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
         # Copy each block summary to every day within its band: keyed by
         # (amount, prefix, day), it describes what a record on that day sees.
         return df.select(
+            *by,
             "amount_minor",
             "cp_prefix",
             F.explode(_offsets(rules)).alias("offset"),
@@ -131,7 +139,7 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
 
     bank_view = (
         reach(blocks.where(F.col("switch_rows") > 0), ["switch_rows"])
-        .groupBy(*BLOCK)
+        .groupBy(*block)
         .agg(F.sum("switch_rows").alias("bank_candidates"))
     )
     top = F.struct(
@@ -144,13 +152,13 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
         F.coalesce(F.col("bank_candidates"), F.lit(0)).cast("bigint").alias("candidate_count"),
     )
     switch_view = (
-        reach(blocks.where(F.col("bank_rows") > 0).join(bank_view, BLOCK, "left"), ["bank_rows", "first", "bank_candidates"])
-        .select(*BLOCK, "bank_rows", top.alias("top"))
-        .groupBy(*BLOCK)
+        reach(blocks.where(F.col("bank_rows") > 0).join(bank_view, block, "left"), ["bank_rows", "first", "bank_candidates"])
+        .select(*block, "bank_rows", top.alias("top"))
+        .groupBy(*block)
         .agg(F.sum("bank_rows").alias("switch_candidates"), F.min("top").alias("top"))
     )
-    view = bank_view.join(switch_view, BLOCK, "full_outer")
-    joined = rows.join(view, BLOCK, "left")
+    view = bank_view.join(switch_view, block, "full_outer")
+    joined = rows.join(view, block, "left")
     count = F.when(is_switch, F.col("switch_candidates")).otherwise(F.col("bank_candidates"))
     return FuzzyResolution(
         joined.select(
@@ -158,7 +166,8 @@ def resolve(switch_res: DataFrame, bank_res: DataFrame, rules: R.MatchRules = R.
             "side",
             F.coalesce(count, F.lit(0)).cast("bigint").alias("candidate_count"),
             F.when(is_switch, F.col("top")).alias("top"),
-        )
+        ),
+        by,
     )
 
 
@@ -169,6 +178,7 @@ def _is_match() -> F.Column:
 def fuzzy_matches(res: FuzzyResolution) -> DataFrame:
     """Pairs that are each other's only candidate, labelled REFERENCE_MANGLED."""
     return res.switch.where(_is_match()).select(
+        *res.by,
         F.col("txn_id").alias("switch_txn_id"),
         F.col("top.txn_id").alias("bank_txn_id"),
         F.col("txn_id"),
@@ -189,6 +199,7 @@ def fuzzy_matches(res: FuzzyResolution) -> DataFrame:
 def fuzzy_ambiguous(res: FuzzyResolution) -> DataFrame:
     """One AMBIGUOUS exception per switch record whose rank-1 pair is contested."""
     return res.switch.where((F.col("candidate_count") >= 1) & ~_is_match()).select(
+        *res.by,
         "txn_id",
         F.col("record_id").alias("switch_record_id"),
         F.col("top.record_id").alias("bank_record_id"),

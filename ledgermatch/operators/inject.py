@@ -13,6 +13,7 @@ the partitioning or cluster size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -99,17 +100,15 @@ def defect_quotas(row_count: int, rates: dict[str, float] | None = None) -> dict
     return quotas
 
 
-def assign_defects(ledger: DataFrame, quotas: dict[str, int], seed: int) -> DataFrame:
-    """Every ledger row plus ``defect_class``: exactly ``quotas[c]`` rows per class.
-
-    Rows are ordered by a seeded hash (ties by ``txn_id``) and the first
-    ``sum(quotas)`` of them receive classes in the fixed class order. The
-    global rank is computed without a single-partition window: rows fall into
-    hash buckets by the hash's leading bits; bucket sizes (a bounded table)
-    give each bucket's starting rank; only rows of buckets that start inside
-    the quota are shuffled and ranked within their bucket.
+def rank_for_defects(ledger: DataFrame, total: int, seed: int) -> DataFrame:
+    """Every ledger row plus ``_rank``, its place from 1 in a seeded random order.
+
+    Rows past ``total`` may have a NULL rank. The global rank is computed without
+    a single-partition window: rows fall into hash buckets by the hash's leading
+    bits; bucket sizes (a bounded table) give each bucket's starting rank; only
+    rows of buckets that start inside ``total`` are shuffled and ranked within
+    their bucket. Ties go by ``txn_id``.
     """
-    total = sum(quotas.values())
     h = seeded_hash(seed, "defect", F.col("txn_id"))
     rows = ledger.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), HASH_BITS - RANK_BUCKET_BITS))
     sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -118,30 +117,39 @@ def assign_defects(ledger: DataFrame, quotas: dict[str, int], seed: int) -> Data
         (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
     ).fillna(0, ["_start"])
     placed = rows.join(F.broadcast(starts), "_bucket", "inner")
-    in_quota = F.col("_start") < F.lit(total)
-
-    ranked = placed.where(in_quota).withColumn(
+    needed = F.col("_start") < F.lit(total)
+    ranked = placed.where(needed).withColumn(
         "_rank",
         F.col("_start") + F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", "txn_id")),
     )
-    cls = None
-    upper = 0
+    rest = placed.where(~needed).withColumn("_rank", F.lit(None).cast("bigint"))
+    return ranked.unionByName(rest).drop("_h", "_bucket", "_start")
+
+
+def class_at_rank(quotas: dict[str, int]) -> F.Column:
+    """The defect class of a row by its ``_rank``: the first ``quotas[c]`` ranks go to
+    the first class, the next ones to the second, and so on; NULL past the last."""
+    upper, cls = 0, F.lit(None).cast("string")
     for name in R.DEFECT_CLASSES:
+        cls = F.when((F.col("_rank") > upper) & (F.col("_rank") <= upper + quotas[name]), F.lit(name)).otherwise(cls)
         upper += quotas[name]
-        cond = F.col("_rank") <= F.lit(upper)
-        cls = F.when(cond, F.lit(name)) if cls is None else cls.when(cond, F.lit(name))
-    chosen = ranked.withColumn("defect_class", cls)
-    rest = placed.where(~in_quota).withColumn("defect_class", F.lit(None).cast("string"))
-    out_cols = [c for c in ledger.columns if c != "defect_class"] + ["defect_class"]
-    return chosen.select(*out_cols).unionByName(rest.select(*out_cols))
+    return cls
 
 
-def split_views(ledger: DataFrame) -> DataFrame:
+def assign_defects(ledger: DataFrame, quotas: dict[str, int], seed: int) -> DataFrame:
+    """Every ledger row plus ``defect_class``: exactly ``quotas[c]`` rows per class,
+    in a seeded random order that is the same for all quotas."""
+    ranked = rank_for_defects(ledger, sum(quotas.values()), seed)
+    return ranked.withColumn("defect_class", class_at_rank(quotas)).drop("_rank")
+
+
+def split_views(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Two rows per transaction: SWITCH with ``S-<id>``, BANK with ``B-<id>`` (12 digits)."""
     cls = F.col("defect_class") if "defect_class" in ledger.columns else F.lit(None).cast("string")
 
     def view(side: str, letter: str) -> DataFrame:
         return ledger.select(
+            *by,
             F.lit(side).alias("side"),
             F.format_string(f"{letter}-%012d", F.col("txn_id")).alias("record_id"),
             *CLEAN_COLUMNS,
@@ -166,11 +174,12 @@ def inject_missing(views: DataFrame) -> DataFrame:
     return views.where(~(_is(R.BANK, R.MISSING_IN_BANK) | _is(R.SWITCH, R.MISSING_IN_SWITCH)))
 
 
-def inject_duplicates(views: DataFrame, seed: int) -> DataFrame:
+def inject_duplicates(views: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Add a ``-DUP`` copy of each DUPLICATE transaction's row on the coin's side."""
     copy = F.col("defect_class").eqNullSafe(F.lit(R.DUPLICATE)) & (F.col("side") == duplicate_side(seed))
     suffixes = F.when(copy, F.array(F.lit(""), F.lit(R.DUPLICATE_SUFFIX))).otherwise(F.array(F.lit("")))
     return views.withColumn("_suffix", F.explode(suffixes)).select(
+        *by,
         "side",
         F.concat(F.col("record_id"), F.col("_suffix")).alias("record_id"),
         *CLEAN_COLUMNS,
@@ -208,17 +217,20 @@ def inject_mangled_reference(views: DataFrame) -> DataFrame:
     return views.withColumn("utr", F.when(hit, mangled).otherwise(utr))
 
 
-def inject_all(views: DataFrame, seed: int) -> DataFrame:
-    """Apply every injection to views carrying their defect classes."""
+def inject_all(views: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """Apply every injection to views carrying their defect classes.
+
+    Views may hold several sets of defects, told apart by the columns in ``by``.
+    """
     steps = [
         inject_missing,
-        lambda v: inject_duplicates(v, seed),
+        lambda v: inject_duplicates(v, seed, by),
         inject_amount_mismatch,
         inject_status_mismatch,
         inject_late_settlement,
         inject_mangled_reference,
     ]
-    return reduce(lambda v, step: step(v), steps, views).select(*VIEW_COLUMNS)
+    return reduce(lambda v, step: step(v), steps, views).select(*by, *VIEW_COLUMNS)
 
 
 def defect_manifest(assigned: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:

@@ -18,10 +18,15 @@ large NULL group) map-side before the shuffle, the aggregate output is
 already hash-partitioned on ``utr`` so the join adds no exchange, and after
 grouping every reference is unique per side, so the join is one-to-one and
 cannot skew.
+
+Several reconciliations can share one plan: columns named in ``by`` say which one
+a row belongs to, and rows that differ in them never meet. They are never NULL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +45,7 @@ VALUE_COLUMNS = [
 ]
 
 
-def key_groups(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def key_groups(ledger: DataFrame, columns: list[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``utr`` of a ledger (NULL forms one group).
 
     Columns: ``utr``, ``n`` (rows with that reference), the group's minimum
@@ -54,7 +59,7 @@ def key_groups(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame
     aggs = [F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in REPRESENTATIVE_COLUMNS]]
     if rest:
         aggs.append(F.min(F.struct(*rest)).alias("rest"))
-    return ledger.groupBy("utr").agg(*aggs)
+    return ledger.groupBy(*by, "utr").agg(*aggs)
 
 
 def merge_groups(before: DataFrame, added: DataFrame) -> DataFrame:
@@ -63,10 +68,10 @@ def merge_groups(before: DataFrame, added: DataFrame) -> DataFrame:
     return before.unionByName(added).groupBy("utr").agg(*aggs)
 
 
-def _prefixed(groups: DataFrame, prefix: str) -> DataFrame:
+def _prefixed(groups: DataFrame, prefix: str, by: Sequence[str]) -> DataFrame:
     rest = groups.schema["rest"].dataType.names
     return groups.select(
-        *[F.col(c).alias(prefix + c) for c in ["utr", "n", *REPRESENTATIVE_COLUMNS]],
+        *[F.col(c).alias(prefix + c) for c in [*by, "utr", "n", *REPRESENTATIVE_COLUMNS]],
         *[F.col(f"rest.{c}").alias(prefix + c) for c in rest],
     )
 
@@ -86,7 +91,9 @@ PAIR_KINDS = (MATCH_KEY, MISMATCH_KEY, UNRESOLVED_KEY)
 PAIR_COLUMNS = ["record_id", "txn_id", "amount_minor", "status", "counterparty", "settlement_date"]
 
 
-def keyed_comparison(switch: DataFrame, bank: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def keyed_comparison(
+    switch: DataFrame, bank: DataFrame, columns: list[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Full outer join of both sides' reference groups, with ``key_kind``.
 
     ``s_n``/``b_n`` is NULL when the reference does not occur on that side.
@@ -107,12 +114,12 @@ def keyed_comparison(switch: DataFrame, bank: DataFrame, columns: list[str] | No
     """
     if columns is not None:
         columns = sorted(set(columns) | {"amount_minor", "status", "settlement_date"})
-    return compare_groups(key_groups(switch, columns), key_groups(bank, columns))
+    return compare_groups(key_groups(switch, columns, by), key_groups(bank, columns, by), by)
 
 
-def compare_groups(switch: DataFrame, bank: DataFrame) -> DataFrame:
+def compare_groups(switch: DataFrame, bank: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The keyed comparison of two sides that are grouped already."""
-    s, b = _prefixed(switch, "s_"), _prefixed(bank, "b_")
+    s, b = _prefixed(switch, "s_", by), _prefixed(bank, "b_", by)
     s_n = F.coalesce(F.col("s_n"), F.lit(0))
     b_n = F.coalesce(F.col("b_n"), F.lit(0))
     same = [F.col(f"s_{c}") == F.col(f"b_{c}") for c in ("amount_minor", "status", "settlement_date")]
@@ -127,7 +134,8 @@ def compare_groups(switch: DataFrame, bank: DataFrame) -> DataFrame:
         .when(s_n == 1, F.lit(SWITCH_ONLY_KEY))
         .otherwise(F.lit(BANK_ONLY_KEY))
     )
-    return s.join(b, s["s_utr"] == b["b_utr"], "full_outer").withColumn("key_kind", kind)
+    joined = s.join(b, [s[f"s_{c}"] == b[f"b_{c}"] for c in [*by, "utr"]], "full_outer").withColumn("key_kind", kind)
+    return joined.withColumns({c: F.coalesce(f"s_{c}", f"b_{c}") for c in by}) if by else joined
 
 
 def of_kind(keyed: DataFrame, *kinds: str) -> DataFrame:
@@ -135,9 +143,10 @@ def of_kind(keyed: DataFrame, *kinds: str) -> DataFrame:
     return keyed.where(F.col("key_kind").isin(*kinds))
 
 
-def side_rows(keyed: DataFrame, prefix: str) -> DataFrame:
+def side_rows(keyed: DataFrame, prefix: str, by: Sequence[str] = ()) -> DataFrame:
     """Turn ``{prefix}`` group columns back into the nine ledger columns."""
     return keyed.select(
+        *by,
         F.col(f"{prefix}record_id").alias("record_id"),
         F.col(f"{prefix}txn_id").alias("txn_id"),
         F.col(f"{prefix}utr").alias("utr"),

@@ -8,6 +8,8 @@ transaction id can never be confirmed and counts as a false positive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,53 +33,52 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def expected_defects(manifest: DataFrame) -> DataFrame:
+def expected_defects(manifest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ``(txn_id, defect_class)`` of the labels."""
-    return manifest.select("txn_id", "defect_class").distinct()
+    return manifest.select(*by, "txn_id", "defect_class").distinct()
 
 
-def detected_defects(matches: DataFrame, exceptions: DataFrame) -> DataFrame:
+def detected_defects(matches: DataFrame, exceptions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ``(txn_id, defect_class)`` with a non-NULL class over both outputs."""
-    stacked = matches.select("txn_id", "detected_class").unionByName(exceptions.select("txn_id", "detected_class"))
+    found = [*by, "txn_id", "detected_class"]
+    stacked = matches.select(*found).unionByName(exceptions.select(*found))
     return (
         stacked.where(F.col("detected_class").isNotNull())
-        .select("txn_id", F.col("detected_class").alias("defect_class"))
+        .select(*by, "txn_id", F.col("detected_class").alias("defect_class"))
         .distinct()
     )
 
 
-def class_confusion(expected: DataFrame, detected: DataFrame) -> DataFrame:
+def class_confusion(expected: DataFrame, detected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per class: expected, actual, true and false positives, sorted by class.
 
     One full outer join on ``(txn_id, class)`` with presence flags replaces a
     correlated count per class; both inputs are already distinct and
     partitioned on those columns, so the join adds no exchange.
     """
-    e = expected.select(
-        F.col("txn_id").alias("e_txn"), F.col("defect_class").alias("e_cls"), F.lit(True).alias("e_hit")
-    )
-    d = detected.select(
-        F.col("txn_id").alias("d_txn"), F.col("defect_class").alias("d_cls"), F.lit(True).alias("d_hit")
-    )
-    j = e.join(d, (e["e_txn"] == d["d_txn"]) & (e["e_cls"] == d["d_cls"]), "full_outer")
+    keys = [*by, "txn_id", "defect_class"]
+    e = expected.select(*(F.col(c).alias(f"e_{c}") for c in keys), F.lit(True).alias("e_hit"))
+    d = detected.select(*(F.col(c).alias(f"d_{c}") for c in keys), F.lit(True).alias("d_hit"))
+    j = e.join(d, [e[f"e_{c}"] == d[f"d_{c}"] for c in keys], "full_outer")
     both = F.col("e_hit").isNotNull() & F.col("d_hit").isNotNull()
     return (
-        j.groupBy(F.coalesce("e_cls", "d_cls").alias("defect_class"))
+        j.groupBy(*(F.coalesce(f"e_{c}", f"d_{c}").alias(c) for c in [*by, "defect_class"]))
         .agg(
             F.count("e_hit").alias("expected"),
             F.count("d_hit").alias("actual"),
             F.count(F.when(both, F.lit(1))).alias("true_positives"),
         )
         .withColumn("false_positives", F.col("actual") - F.col("true_positives"))
-        .orderBy("defect_class")
+        .orderBy(*by, "defect_class")
     )
 
 
-def class_precision_recall(confusion: DataFrame) -> DataFrame:
+def class_precision_recall(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds recall (1.0 with nothing expected) and precision (with no detections:
     1.0 if nothing was expected, else 0.0)."""
     tp = F.col("true_positives").cast("double")
     return confusion.select(
+        *by,
         "defect_class",
         "expected",
         "actual",

@@ -21,7 +21,7 @@ from ledgermatch import rules as R
 from ledgermatch import streaming as stream
 from ledgermatch.operators import classify, duplicates, fuzzy, inject, restate, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
-from ledgermatch.plans import reports
+from ledgermatch.plans import reports, trials
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
 from ledgermatch.session import new_run_dir
@@ -545,6 +545,25 @@ def counterparty_residual_profile(spark: SparkSession, data_dir: str) -> DataFra
     return reports.counterparty_residual_profile(_run(spark, data_dir))
 
 
+# Trials of the matching rules -----------------------------------------------------------------
+
+TRIED_PREFIX_LENGTHS = (8, 16, 32)
+TRIED_DATE_BANDS = (0, 1, 2, 3)
+TRIED_RATES_PER_MILLE = (5, 10, 20, 50, 100)
+
+
+def fuzzy_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and precision per class under other prefix lengths and date bands."""
+    run = _run(spark, data_dir, include_fuzzy=False)
+    return trials.compare_fuzzy_rules(run, _manifest(spark, data_dir), TRIED_PREFIX_LENGTHS, TRIED_DATE_BANDS)
+
+
+def defect_rate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and precision per class when a trusted ledger is damaged at rising rates."""
+    stage_dir = new_run_dir(spark, "rates")
+    return trials.score_defect_rates(_clean(spark, data_dir), TRIED_RATES_PER_MILLE, INJECTION_SEED, stage_dir)
+
+
 # Restated ledgers ---------------------------------------------------------------------------
 
 

@@ -2,8 +2,7 @@
 
 Each stage sees only what the earlier ones left. The whole run reduces to two
 shared intermediate results, which a run writing several outputs stages as
-Parquet first (:meth:`Reconciliation.stage`) or keeps cached
-(:meth:`Reconciliation.persist`):
+Parquet first (:meth:`Reconciliation.stage`):
 
 * the keyed comparison (both ledgers grouped by reference and full-outer-joined
   once), from which duplicates, exact matches, exact exceptions and the
@@ -15,6 +14,7 @@ Parquet first (:meth:`Reconciliation.stage`) or keeps cached
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -32,17 +32,22 @@ STAGE_CODEC = "lz4"
 
 @dataclass
 class Reconciliation:
-    """All stages of one reconciliation run, as lazily evaluated DataFrames."""
+    """All stages of one reconciliation run, as lazily evaluated DataFrames.
+
+    With columns in ``by`` it holds one run for each of their values, and every
+    stage but the summary starts with these columns.
+    """
 
     keyed: DataFrame
     as_of: str | _dt.date | None
     rules: R.MatchRules
+    by: Sequence[str] = ()
     _fuzzy: fuzzy.FuzzyResolution | None = field(default=None, repr=False)
 
     # Duplicate and exact passes -------------------------------------------
     @property
     def duplicate_exceptions(self) -> DataFrame:
-        return duplicates.duplicate_exceptions(self.keyed)
+        return duplicates.duplicate_exceptions(self.keyed, self.by)
 
     @property
     def duplicate_keys(self) -> DataFrame:
@@ -54,22 +59,22 @@ class Reconciliation:
 
     @property
     def exact_matches(self) -> DataFrame:
-        return exact.exact_matches(self.keyed)
+        return exact.exact_matches(self.keyed, self.by)
 
     @property
     def exact_exceptions(self) -> DataFrame:
-        return exact.exact_exceptions(self.keyed)
+        return exact.exact_exceptions(self.keyed, self.by)
 
     @property
     def exact_residuals(self) -> tuple[DataFrame, DataFrame]:
-        return exact.exact_residuals(self.keyed)
+        return exact.exact_residuals(self.keyed, self.by)
 
     # Fuzzy pass -------------------------------------------------------------
     @property
     def fuzzy(self) -> fuzzy.FuzzyResolution:
         if self._fuzzy is None:
             s, b = self.exact_residuals
-            self._fuzzy = fuzzy.resolve(s, b, self.rules)
+            self._fuzzy = fuzzy.resolve(s, b, self.rules, self.by)
         return self._fuzzy
 
     @property
@@ -87,21 +92,21 @@ class Reconciliation:
     # Results ----------------------------------------------------------------
     @property
     def missing_exceptions(self) -> DataFrame:
-        return classify.missing_exceptions(*self.fuzzy_residuals)
+        return classify.missing_exceptions(*self.fuzzy_residuals, self.by)
 
     @property
     def raw_exceptions(self) -> DataFrame:
         return classify.exceptions_union(
-            self.duplicate_exceptions, self.exact_exceptions, self.fuzzy_ambiguous, self.missing_exceptions
+            self.duplicate_exceptions, self.exact_exceptions, self.fuzzy_ambiguous, self.missing_exceptions, by=self.by
         )
 
     @property
     def exceptions(self) -> DataFrame:
-        return classify.exceptions_final(self.raw_exceptions, self.as_of, self.rules)
+        return classify.exceptions_final(self.raw_exceptions, self.as_of, self.rules, self.by)
 
     @property
     def matches(self) -> DataFrame:
-        return classify.matches_final(self.exact_matches, self.fuzzy_matches)
+        return classify.matches_final(self.exact_matches, self.fuzzy_matches, by=self.by)
 
     @property
     def input_counts(self) -> DataFrame:
@@ -132,13 +137,13 @@ class Reconciliation:
         self.keyed.write.mode("overwrite").options(**writer).partitionBy("key_kind").parquet(f"{base}/keyed")
         # Read back with the known schema: no footer sampling, no inference.
         keyed = spark.read.schema(self.keyed.schema).parquet(f"{base}/keyed")
-        staged = Reconciliation(keyed, self.as_of, self.rules)
+        staged = Reconciliation(keyed, self.as_of, self.rules, self.by)
         if not include_fuzzy:
             return staged
         # Both sides of the fuzzy resolution in one table, partitioned by side.
         records = staged.fuzzy.records
         records.write.mode("overwrite").options(**writer).partitionBy("side").parquet(f"{base}/fuzzy")
-        staged._fuzzy = fuzzy.FuzzyResolution(spark.read.schema(records.schema).parquet(f"{base}/fuzzy"))
+        staged._fuzzy = fuzzy.FuzzyResolution(spark.read.schema(records.schema).parquet(f"{base}/fuzzy"), self.by)
         return staged
 
 
@@ -148,6 +153,7 @@ def reconcile(
     as_of: str | _dt.date | None = None,
     rules: R.MatchRules = R.MatchRules(),
     columns: list[str] | None = None,
+    by: Sequence[str] = (),
 ) -> Reconciliation:
     """Build the reconciliation of two normalized ledgers (nothing runs yet).
 
@@ -155,9 +161,10 @@ def reconcile(
     ``columns`` limits the ledger columns carried through the keyed
     comparison, for callers that only read the duplicate and exact passes
     (for example :data:`ledgermatch.operators.keyed.PAIR_COLUMNS`); the fuzzy
-    pass and the residuals need every column.
+    pass and the residuals need every column. Columns in ``by``, which both ledgers
+    then have besides, keep several reconciliations in one plan apart.
     """
-    return Reconciliation(keyed_comparison(switch, bank, columns), as_of, rules)
+    return Reconciliation(keyed_comparison(switch, bank, columns, by), as_of, rules, by)
 
 
 def run_summary(input_counts: DataFrame, matches: DataFrame, exceptions: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ only on keys that are unique on at least one side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,15 +103,14 @@ def settlement_lag_histogram(exact_pairs: DataFrame) -> DataFrame:
     return exact_pairs.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("pairs"))
 
 
-def _named(matches: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """(side, record_id, kind) for every record an output names; kind 'm' or 'e'."""
-    return (
-        matches.select(F.lit(R.SWITCH).alias("side"), F.col("switch_record_id").alias("record_id"), F.lit("m").alias("kind"), F.lit(None).cast("string").alias("cls"))
-        .unionByName(matches.select(F.lit(R.BANK).alias("side"), F.col("bank_record_id").alias("record_id"), F.lit("m").alias("kind"), F.lit(None).cast("string").alias("cls")))
-        .unionByName(exceptions.select(F.lit(R.SWITCH).alias("side"), F.col("switch_record_id").alias("record_id"), F.lit("e").alias("kind"), F.col("exception_class").alias("cls")))
-        .unionByName(exceptions.select(F.lit(R.BANK).alias("side"), F.col("bank_record_id").alias("record_id"), F.lit("e").alias("kind"), F.col("exception_class").alias("cls")))
-        .where(F.col("record_id").isNotNull())
-    )
+def _named(matches: DataFrame, exceptions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(side, record_id, kind, cls) for every record an output names; kind 'm' or 'e'."""
+    parts = [
+        output.select(*by, F.lit(side).alias("side"), F.col(record).alias("record_id"), F.lit(kind).alias("kind"), cls.alias("cls"))
+        for output, kind, cls in ((matches, "m", F.lit(None).cast("string")), (exceptions, "e", F.col("exception_class")))
+        for side, record in ((R.SWITCH, "switch_record_id"), (R.BANK, "bank_record_id"))
+    ]
+    return reduce(DataFrame.unionByName, parts).where(F.col("record_id").isNotNull())
 
 
 def match_integrity_check(matches: DataFrame, exceptions: DataFrame) -> DataFrame:
@@ -125,27 +127,30 @@ def match_integrity_check(matches: DataFrame, exceptions: DataFrame) -> DataFram
     )
 
 
-def record_outcomes(switch: DataFrame, bank: DataFrame, matches: DataFrame, exceptions: DataFrame) -> DataFrame:
+def record_outcomes(
+    switch: DataFrame, bank: DataFrame, matches: DataFrame, exceptions: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per distinct (side, record_id) of both ledgers with its outcome:
     MATCHED, the class of the exception naming it, or UNREPORTED.
 
     Ledger ids and named ids are stacked and grouped once, so each record's
     verdict is an aggregate (lowest priority wins) rather than a join.
     """
-    ids = switch.select(F.lit(R.SWITCH).alias("side"), "record_id").unionByName(
-        bank.select(F.lit(R.BANK).alias("side"), "record_id")
-    ).select("side", "record_id", F.lit(2).alias("prio"), F.lit(UNREPORTED).alias("outcome"))
-    named = _named(matches, exceptions).select(
+    ids = switch.select(*by, F.lit(R.SWITCH).alias("side"), "record_id").unionByName(
+        bank.select(*by, F.lit(R.BANK).alias("side"), "record_id")
+    ).select(*by, "side", "record_id", F.lit(2).alias("prio"), F.lit(UNREPORTED).alias("outcome"))
+    named = _named(matches, exceptions, by).select(
+        *by,
         "side",
         "record_id",
         F.when(F.col("kind") == "m", F.lit(0)).otherwise(F.lit(1)).alias("prio"),
         F.when(F.col("kind") == "m", F.lit(MATCHED)).otherwise(F.col("cls")).alias("outcome"),
     )
-    best = ids.unionByName(named).groupBy("side", "record_id").agg(
+    best = ids.unionByName(named).groupBy(*by, "side", "record_id").agg(
         F.min(F.struct("prio", "outcome")).alias("best"),
         F.max(F.col("prio") == 2).alias("in_ledger"),
     )
-    return best.where("in_ledger").select("side", "record_id", F.col("best.outcome").alias("outcome"))
+    return best.where("in_ledger").select(*by, "side", "record_id", F.col("best.outcome").alias("outcome"))
 
 
 def top_counterparties_by_exceptions(switch: DataFrame, exceptions: DataFrame, top: int = 20) -> DataFrame:
