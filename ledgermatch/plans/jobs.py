@@ -21,7 +21,7 @@ from ledgermatch import rules as R
 from ledgermatch import streaming as stream
 from ledgermatch.operators import classify, duplicates, fuzzy, inject, restate, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
-from ledgermatch.plans import reports, trials
+from ledgermatch.plans import landings, reports, trials
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
 from ledgermatch.plans.run import run_reconcile, run_verify
 from ledgermatch.session import new_run_dir
@@ -589,3 +589,18 @@ def exception_queue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     later = reconcile(*(restated.where(F.col("side") == x).select(*LEDGER_NAMES) for x in (R.SWITCH, R.BANK)), REPORT_AS_OF)
     later = later.stage(new_run_dir(spark, "stage"))
     return reports.exception_queue_delta(_run(spark, data_dir).exceptions, later.exceptions)
+
+
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [(R.SWITCH, SWITCH_UPDATES_TABLE), (R.BANK, BANK_UPDATES_TABLE)]
+    switch, bank = (tag_side(spark.read.parquet(table_path(data_dir, name)), side) for side, name in tables)
+    return switch.unionByName(bank)
+
+
+def late_match_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that records stayed open until a later delivery matched them, by the class they had."""
+    leftovers = _both_sides(*_run(spark, data_dir, include_fuzzy=False).exact_residuals)
+    outcomes = landings.outcomes_by_landing(
+        _both_sides(*_ledgers(spark, data_dir)), _updates(spark, data_dir), leftovers, REPORT_AS_OF, new_run_dir(spark, "lag")
+    )
+    return landings.late_match_lag(outcomes)
