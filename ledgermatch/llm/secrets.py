@@ -4,6 +4,8 @@ After the patterns, strings of mixed characters near words such as "token" are
 measured: a zstandard compressor is primed with identifiers common in such
 places and with the text around the string. The bytes that the string still adds
 tell how new it is. Names and prose repeat what is there; random keys do not.
+Names made of ordinary words are left out from the start, as they may stand in a
+single document.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from hashlib import sha256
 from itertools import accumulate
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,10 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 WORD = re.compile(r"[^\W\d_]{3,}")
 # The rest of a key file whose last line is too short to be measured.
 LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/=]{1,15})(?=(?:\s|\\[nr])+-----END )")
+# What a name in source code is made of, and letters that no word has.
+SEPARATORS = re.compile(r"[_/=+-]+")
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+UNSPOKEN = re.compile(r"[^aeiouy]{5}|[aeiouy]{5}|^[^aeiouy]+$", re.IGNORECASE)
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,30}")
 # Characters of text on either side that count as surroundings.
 AROUND = 200
@@ -65,6 +72,25 @@ def _mixed(string: str) -> bool:
     )
 
 
+def _words(name: str) -> list[str]:
+    """Parts of four letters or more that can be spoken, as names in source code are made of."""
+    return [p for p in PART.findall(name) if len(p) > 3 and not UNSPOKEN.search(p)]
+
+
+def may_be_secret(string: str) -> bool:
+    """Whether some piece of a string has mixed characters and is not a name.
+
+    Names may hold one number, and words make up half of their letters or more. A
+    random string of 24 characters or more is hardly ever taken for one.
+    """
+
+    def name(piece: str) -> bool:
+        numbers = re.findall(r"\d+", piece)
+        return len(numbers) < 2 and 2 * sum(map(len, _words(piece))) >= len(piece) - sum(map(len, numbers))
+
+    return any(len(piece) > 7 and _mixed(piece) and not name(piece) for piece in SEPARATORS.split(string))
+
+
 def added_bytes(string: str, surroundings: str, identifiers: bytes) -> int:
     """Compressed size of ``string`` for a compressor that knows the rest, over that of nothing."""
     known = zstandard.ZstdCompressionDict(identifiers + surroundings.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -95,7 +121,7 @@ def novel_spans(text: str, lower: str, taken: list[Span], identifiers: bytes, no
     if not places:
         return []
     near, known = _overlap(places), _overlap([(a, b) for a, b, _ in taken])
-    strings = [m.span() for m in CANDIDATE.finditer(text) if _mixed(m[0])]
+    strings = [m.span() for m in CANDIDATE.finditer(text) if may_be_secret(m[0])]
 
     def new(start: int, end: int) -> bool:
         string = text[start:end]
@@ -109,7 +135,7 @@ def novel_spans(text: str, lower: str, taken: list[Span], identifiers: bytes, no
             return [(start, end)]
         words = [m.span() for m in SENSITIVE.finditer(text, start, end)]
         parts = zip([start, *(b for _, b in words)], [*(a for a, _ in words), end]) if words else ()
-        return [(a, b) for a, b in parts if b - a >= SHORTEST and _mixed(text[a:b]) and new(a, b)]
+        return [(a, b) for a, b in parts if b - a >= SHORTEST and may_be_secret(text[a:b]) and new(a, b)]
 
     found: list[tuple[int, int]] = []
     waiting = [i for i, (start, end) in enumerate(strings) if near(start - AROUND, end + AROUND)]
@@ -134,7 +160,8 @@ def novel_spans(text: str, lower: str, taken: list[Span], identifiers: bytes, no
 def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
     """The ``size`` words that most documents have near sensitive words, the commonest last.
 
-    Strings that could be secrets themselves give no words, however many documents have them.
+    Names count whole and by the words in them. Strings that could be secrets
+    themselves give no words, however many documents have them.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,9 +170,10 @@ def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
             for text in rows["text"].fillna(""):
                 near: set[str] = set()
                 if places := [m.span() for m in _sensitive_places(text, text.lower())]:
-                    text = CANDIDATE.sub(lambda m: " " * len(m[0]) if _mixed(m[0]) else m[0], text)
+                    text = CANDIDATE.sub(lambda m: " " * len(m[0]) if may_be_secret(m[0]) else m[0], text)
                 for start, end in places:
-                    near.update(IDENTIFIER.findall(text, max(0, start - AROUND), end + AROUND))
+                    names = IDENTIFIER.findall(text, max(0, start - AROUND), end + AROUND)
+                    near.update(names, *map(_words, names))
                 words.update(near)
             if words:
                 yield pd.DataFrame({"word": list(words), "n": list(words.values())})
@@ -187,13 +215,17 @@ def scan(docs: DataFrame) -> DataFrame:
             columns = ["n_assign", "n_access", "n_hex", "base_sha256", "spans"]
             yield pd.DataFrame(out, columns=columns, index=rows.index).assign(doc_id=rows["doc_id"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
-    )
+    # As text, since a null among numbers would make them all floating.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def redact(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mark``; overlapping ones by one mark."""
+    """``docs`` with each secret in ``text`` replaced by ``mark``; overlapping ones by one mark.
+
+    Null and empty texts stay as they are, and so do all other columns.
+    """
     identifiers = identifier_dictionary(docs)
 
     def clean(text: str | None) -> str | None:
@@ -206,8 +238,10 @@ def redact(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
             at = max(at, end)
         return "".join([*parts, text[at:]])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(text=[clean(t) for t in rows["text"].astype(object).where(rows["text"].notna(), None)])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns["text"] = pa.array([clean(t) for t in columns["text"].to_pylist()], columns["text"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.mapInPandas(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)
