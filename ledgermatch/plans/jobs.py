@@ -604,3 +604,13 @@ def late_match_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         _both_sides(*_ledgers(spark, data_dir)), _updates(spark, data_dir), leftovers, REPORT_AS_OF, new_run_dir(spark, "lag")
     )
     return landings.late_match_lag(outcomes)
+
+
+def streaming_ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream later deliveries into the results of both ledgers; return the exceptions that stand."""
+    ledgers, updates = (
+        tuple(table_path(data_dir, name) for name in names)
+        for names in ((SWITCH_TABLE, BANK_TABLE), (SWITCH_UPDATES_TABLE, BANK_UPDATES_TABLE))
+    )
+    _, exceptions = stream.stream_corrections(spark, ledgers, updates, new_run_dir(spark, "corrections"), as_of=REPORT_AS_OF)
+    return exceptions

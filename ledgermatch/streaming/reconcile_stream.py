@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgermatch import rules as R
 from ledgermatch.plans.reconcile import reconcile
@@ -72,6 +73,18 @@ class StreamingReconciler:
         self.refresh(batch.sparkSession)
 
 
+def file_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The Parquet files of a folder, or a single one, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # Spark watches plain paths only if they are folders; a pattern may name a file too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def streaming_reconcile(
     spark: SparkSession,
     switch_path: str,
@@ -89,14 +102,9 @@ def streaming_reconcile(
     where the previous run ended.
     """
     handler = StreamingReconciler(bank_path, out_dir, as_of, rules)
-    reader = spark.readStream.schema(LEDGER_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # Spark watches plain paths only if they are folders; a pattern may name a file too.
-    path = switch_path.rstrip("/")
-    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     query = (
-        stream.writeStream.foreachBatch(handler)
+        file_stream(spark, switch_path, LEDGER_SCHEMA, max_files_per_trigger)
+        .writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{handler.out_dir}/{CHECKPOINT}")
         .trigger(availableNow=True)
         .start()
