@@ -3,9 +3,9 @@
 Weights are learned online by follow-the-regularised-leader updates (McMahan and
 others, "Ad click prediction: a view from the trenches", 2013). Each feature has
 its own learning rate, and weights of features that say little stay exactly 0.
-Labelled documents are dealt into shards of a bounded size. Each shard learns from
-its rows one by one, and the shards' weights are averaged, so training grows with
-the labels without any task or the driver holding more than a shard's batch.
+A bounded number of labelled documents is dealt into shards. Each shard learns from
+its rows one by one, and the shards' weights are averaged, so no task and no driver
+holds more than a batch of texts at once.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TABLE_BITS = 20
+TRAINING_ROWS = 20_000
 SHARD_ROWS = 4_000
 # Learning rate, its smoothing, and the pulls towards few and towards small weights.
 ALPHA, BETA, FEW, SMALL = 1.0, 0.1, 0.01, 0.001
@@ -78,15 +79,18 @@ def chance(total: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
 
-def train(docs: DataFrame, labels: DataFrame, shard_rows: int = SHARD_ROWS) -> np.ndarray:
+def train(
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, shard_rows: int = SHARD_ROWS
+) -> np.ndarray:
     """One weight per slot, learned from the documents that ``labels`` has.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; rows with a
-    null in either teach nothing. All labelled documents are read once, about
-    ``shard_rows`` of them to a shard, in an order that their ids fix. Without any,
-    all weights are 0.
+    null in either teach nothing. At most ``training_rows`` labels are used, chosen by
+    a hash of their ids. Each document is learned from once, about ``shard_rows`` of
+    them to a shard, in an order that their ids fix. Without any, all weights are 0.
     """
-    labels = labels.select("doc_id", "quality").dropna()
+    order = F.xxhash64("doc_id")
+    labels = labels.select("doc_id", "quality").dropna().orderBy(order, "doc_id", "quality").limit(training_rows)
     shards = labels.count() // shard_rows + 1
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,8 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, shard_rows: int = SHARD_ROWS) -> n
         slots = np.flatnonzero(weights)
         yield pd.DataFrame({"slot": slots, "weight": weights[slots]})
 
-    order = F.xxhash64("doc_id")
-    rows = docs.select("doc_id", "text").join(labels, "doc_id").select(
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select(
         F.pmod(order, F.lit(shards)).alias("shard"), order.alias("place"), "doc_id", "text", "quality"
     )
     rows = rows.repartition("shard").sortWithinPartitions("shard", "place", "doc_id", "text", "quality")
