@@ -212,6 +212,44 @@ def fuzzy_ambiguous(res: FuzzyResolution) -> DataFrame:
     )
 
 
+def top_candidates(res: FuzzyResolution, most: int, rules: R.MatchRules = R.MatchRules()) -> DataFrame:
+    """The ``most`` best candidates of each AMBIGUOUS switch record, for its reviewers.
+
+    Ranked by date distance, then by bank record id. ``candidate_count`` tells how many
+    candidates there are in all, and ``bank_candidate_count`` how many switch records
+    want this one. No pairs are formed: each bank block keeps its ``most`` first
+    records, which tasks pick before the shuffle, a switch block merges those of the
+    blocks within its band, and rows take over what their block has.
+    """
+    first = Window.partitionBy(*BLOCK).orderBy("record_id")
+    bank = _with_prefix(res.bank, rules)
+    bank = bank.where(_valid(bank)).withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= most)
+    listed = bank.groupBy(*BLOCK).agg(F.collect_list(F.struct("record_id", "candidate_count", "utr")).alias("listed"))
+    offset = F.explode(_offsets(rules)).alias("offset")
+    spread = listed.select("amount_minor", "cp_prefix", "settlement_date", "listed", offset).select(
+        "amount_minor",
+        "cp_prefix",
+        F.date_add("settlement_date", F.col("offset")).alias("settlement_date"),
+        F.transform("listed", lambda x: F.struct(F.abs("offset").cast("bigint").alias("distance"), x.alias("bank"))).alias("listed"),
+    )
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("listed"))), 1, most)
+    ranked = spread.groupBy(*BLOCK).agg(best.alias("best"))
+    contested = _with_prefix(res.switch.where((F.col("candidate_count") >= 1) & ~_is_match()), rules)
+    return (
+        contested.join(ranked, BLOCK)
+        .select(F.col("record_id").alias("switch_record_id"), "candidate_count", F.posexplode("best").alias("at", "x"))
+        .select(
+            "switch_record_id",
+            F.col("x.bank.record_id").alias("bank_record_id"),
+            (F.col("at") + 1).cast("bigint").alias("candidate_rank"),
+            F.col("x.distance").alias("date_distance"),
+            F.col("x.bank.candidate_count").alias("bank_candidate_count"),
+            F.col("x.bank.utr").alias("bank_utr"),
+            "candidate_count",
+        )
+    )
+
+
 def candidate_counts(res: FuzzyResolution) -> DataFrame:
     """Records with at least one candidate and their candidate count, per side."""
     s = res.switch.where(F.col("candidate_count") >= 1).select(

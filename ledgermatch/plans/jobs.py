@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch import streaming as stream
-from ledgermatch.operators import classify, duplicates, fuzzy, inject, restate, scoring
+from ledgermatch.operators import classify, duplicates, fuzzy, inject, repair, restate, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
 from ledgermatch.plans import landings, reports, trials
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
@@ -32,6 +32,9 @@ from ledgermatch.sources.ledgers import LEDGER_NAMES, normalize, read_ledger, ta
 # identical age buckets.
 REPORT_AS_OF = "2026-01-05"
 
+# Candidates listed for each contested record.
+TOP_CANDIDATES = 10
+
 SWITCH_TABLE = "switch_ledger"
 BANK_TABLE = "bank_settlement"
 MANIFEST_TABLE = "defect_manifest"
@@ -170,6 +173,22 @@ def fuzzy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).fuzzy_matches
 
 
+def ambiguous_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best candidates of every AMBIGUOUS switch record, with how many there are."""
+    return fuzzy.top_candidates(_run(spark, data_dir).fuzzy, TOP_CANDIDATES)
+
+
+def reference_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners for unmatched leftover records, found by undoing damage to their references."""
+    run = _run(spark, data_dir)
+    matched = run.fuzzy_matches
+    switch, bank = (
+        rows.join(matched.select(F.col(f"{side}_record_id").alias("record_id")), "record_id", "left_anti")
+        for side, rows in zip(("switch", "bank"), run.exact_residuals)
+    )
+    return repair.repair_suggestions(switch, bank)
+
+
 def fuzzy_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids the fuzzy pass uses up, per side."""
     return fuzzy.fuzzy_consumed(_run(spark, data_dir).fuzzy)
