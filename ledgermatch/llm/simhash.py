@@ -5,9 +5,10 @@ bands of bits, so fingerprints are grouped into cells by each band. A cell that
 is too large is split the same way over its other bits. As a cell's bits are
 fixed more and more, it cannot stay large: equal fingerprints are one row.
 
-In a cell, fingerprints are sorted by Gray rank, so that neighbours share many
-bits. Each upper node of the index holds the bits that its group shares. Two
-groups whose shared bits already differ too often are passed over as a whole.
+A task searches all its cells of one band in one index. There, fingerprints are
+sorted by Gray rank, so that neighbours share many bits. Each upper node holds the
+bits that its group shares. Two groups whose shared bits already differ too often
+are passed over as a whole.
 """
 
 from __future__ import annotations
@@ -158,27 +159,20 @@ def _search(distance: int):
 
 
 def _link_cells(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
-    docs, values = rows["doc_id"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-    mask, bits = rows["mask"].to_numpy(), rows["bits"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, (mask[1:] != mask[:-1]) | (bits[1:] != bits[:-1])]) if len(rows) else []
-    sizes = np.diff(np.r_[starts, len(rows)]).astype(np.int64)
-    a, b = [], []
-    # Cells of one lowest node, all at once: each row against the next ones.
-    left = np.repeat(np.where(sizes <= FAN, sizes, 0), sizes) - (np.arange(len(rows)) - np.repeat(starts, sizes))
-    for step in range(1, FAN):
-        i = np.flatnonzero(left > step)
-        i = i[np.bitwise_count(values[i] ^ values[i + step]) <= distance]
-        a.append(docs[i])
-        b.append(docs[i + step])
-    for start, size in zip(starts, sizes):
-        if size > FAN:
-            own = slice(start, start + size)
-            order = np.argsort(gray_rank(values[own]))
-            root = group_near(values[own][order], distance)
-            a.append(docs[own][order])
-            b.append(docs[own][order][root])
-    links = pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}, dtype="int64")
-    return links[links["a"] != links["b"]]
+    """Links of near fingerprints, each to the first of its group, by one index per mask over all its cells.
+
+    Rows are sorted by the Gray rank of their masked bits, then of all bits. So a
+    cell's rows stand together beside cells that differ in one bit, and upper nodes
+    still share most masked bits, by which whole groups are passed over.
+    """
+    links = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+    for _, own in rows.groupby("mask", sort=False):
+        docs, values = own["doc_id"].to_numpy(), own["fingerprint"].to_numpy().view(np.uint64)
+        order = np.lexsort((gray_rank(values), gray_rank(own["bits"].to_numpy().view(np.uint64))))
+        docs = docs[order]
+        links.append(pd.DataFrame({"a": docs, "b": docs[group_near(values[order], distance)]}))
+    found = pd.concat(links)
+    return found[found["a"] != found["b"]]
 
 
 def near_duplicates(docs: DataFrame, shingle: int, distance: int, cell: int = CELL) -> DataFrame:
