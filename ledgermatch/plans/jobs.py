@@ -564,6 +564,22 @@ def counterparty_residual_profile(spark: SparkSession, data_dir: str) -> DataFra
     return reports.counterparty_residual_profile(_run(spark, data_dir))
 
 
+def amount_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a charge, rounding or a wrong minor unit explains each amount mismatch."""
+    return reports.amount_mismatch_causes(_run(spark, data_dir, staged=False, pairs_only=True).exact_pairs)
+
+
+def settlement_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow waits for the bank's settlement, per counterparty."""
+    return reports.settlement_lag_percentiles(_run(spark, data_dir, staged=False).keyed)
+
+
+def match_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each counterparty's match rate changed most."""
+    s, _ = _ledgers(spark, data_dir)
+    return reports.match_rate_breaks(s, _run(spark, data_dir).matches)
+
+
 # Trials of the matching rules -----------------------------------------------------------------
 
 TRIED_PREFIX_LENGTHS = (8, 16, 32)

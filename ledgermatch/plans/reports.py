@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch.functions.expressions import counterparty_prefix, day_distance
-from ledgermatch.operators.keyed import MATCH_KEY, of_kind
+from ledgermatch.operators.keyed import MATCH_KEY, PAIR_KINDS, of_kind
 from ledgermatch.plans.reconcile import Reconciliation
 
 MATCHED = "MATCHED"
@@ -259,3 +259,87 @@ def counterparty_residual_profile(run: Reconciliation) -> DataFrame:
             F.when(F.col("switch_rows") == 0, 0.0).otherwise(F.col("matched_pairs") / F.col("switch_rows")),
         )
     )
+
+
+def amount_mismatch_causes(exact_pairs: DataFrame) -> DataFrame:
+    """What explains each pair whose amounts differ: a wrong minor unit, rounding or a charge.
+
+    A charge takes the same sum from many payments, so the bank's amount is lower by a
+    difference that other mismatches have too. Differences are counted in a grouped
+    aggregate, as one common charge may hold most rows.
+    """
+    s, b = F.col("switch_amount_minor"), F.col("bank_amount_minor")
+    pairs = exact_pairs.where(s != b).withColumn("difference_minor", b - s)
+    alike = pairs.groupBy("difference_minor").agg(F.count(F.lit(1)).alias("same_difference"))
+    hundredfold = lambda x, y: y.cast("decimal(20,0)") * 100 == x
+    cause = (
+        F.when(hundredfold(s, b) | hundredfold(b, s), "MINOR_UNIT")
+        .when(F.abs("difference_minor") == 1, "ROUNDING")
+        .when((b < s) & (F.col("same_difference") > 1), "CHARGE")
+        .otherwise("UNEXPLAINED")
+    )
+    return pairs.join(alike, "difference_minor").select(
+        "switch_record_id", "bank_record_id", "difference_minor", "same_difference", cause.alias("cause")
+    )
+
+
+# Ranks of the percentiles below are off by at most one in this many.
+PERCENTILE_ACCURACY = 2000
+
+
+def settlement_lag_percentiles(keyed: DataFrame) -> DataFrame:
+    """Hours that each counterparty's payments wait for the bank, in typical and in slow cases.
+
+    A payment waits from the switch's time to the end of the bank's settlement day.
+    Percentiles come from sketches that tasks build and merge, so a counterparty with
+    most payments is no trouble. Pairs without the values needed are left out.
+    """
+    settled = F.date_add("b_settlement_date", 1).cast("timestamp_ntz")
+    wait = F.timestamp_diff("MICROSECOND", F.col("s_txn_time"), settled) / 3.6e9
+    percentiles = F.percentile_approx("wait", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
+    found = (
+        of_kind(keyed, *PAIR_KINDS)
+        .select(F.col("s_counterparty").alias("counterparty"), wait.alias("wait"))
+        .dropna()
+        .groupBy("counterparty")
+        .agg(F.count(F.lit(1)).alias("payments"), percentiles.alias("p"))
+    )
+    return found.select("counterparty", "payments", *(F.col("p")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))))
+
+
+def match_rate_breaks(switch: DataFrame, matches: DataFrame) -> DataFrame:
+    """The day on which each counterparty's match rate changed most, and how clearly.
+
+    Every day but the first splits a counterparty's rows into those before and those from
+    it on. Its score is twice the gain in log-likelihood of two match rates over one. The
+    best day is the earliest within 0.000001 of the highest score. Counterparties with a
+    single day, or with all or none of their rows matched, are left out.
+    """
+    day = F.col("settlement_date")
+    rows = switch.select("counterparty", day, F.lit(1).alias("n"), F.lit(0).alias("m")).unionByName(
+        matches.select("counterparty", F.col("switch_settlement_date").alias("settlement_date"), F.lit(0).alias("n"), F.lit(1).alias("m"))
+    )
+    # From here on there is one row per counterparty and day.
+    days = rows.dropna().groupBy("counterparty", "settlement_date").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    whole = Window.partitionBy("counterparty")
+    before = whole.orderBy("settlement_date").rowsBetween(Window.unboundedPreceding, -1)
+    split = days.select(
+        "counterparty", "settlement_date", *(F.sum(c).over(w).alias(c + at) for c in "nm" for w, at in ((before, "0"), (whole, "_all")))
+    ).withColumns({"n1": F.col("n_all") - F.col("n0"), "m1": F.col("m_all") - F.col("m0")})
+
+    def fit(part: str) -> Column:
+        n, m = F.col(f"n{part}"), F.col(f"m{part}")
+        return sum(F.when(k > 0, k * F.ln(k / n)).otherwise(0.0) for k in (m, n - m))
+
+    scored = split.where("n0 > 0 and m_all > 0 and m_all < n_all").withColumn("score", 2 * (fit("0") + fit("1") - fit("_all")))
+    near_best = scored.withColumn("_best", F.max("score").over(whole)).where(F.col("score") >= F.col("_best") - 1e-6)
+    first = near_best.groupBy("counterparty").agg(F.min(F.struct("settlement_date", "n0", "m0", "n1", "m1", "score")).alias("x"))
+    return first.select(
+        "counterparty",
+        F.col("x.settlement_date").alias("break_date"),
+        F.col("x.n0").alias("rows_before"),
+        (F.col("x.m0") / F.col("x.n0")).alias("rate_before"),
+        F.col("x.n1").alias("rows_from"),
+        (F.col("x.m1") / F.col("x.n1")).alias("rate_from"),
+        F.round("x.score", 6).alias("score"),
+    )
