@@ -14,6 +14,8 @@ and nothing is deleted by hand.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,9 +50,16 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def sink_results(matches: DataFrame, exceptions: DataFrame, out_dir: str) -> None:
-    """Write matches and the exception queue, in no set row order."""
-    write_table(matches, output_path(out_dir, MATCHES))
-    write_table(exceptions, output_path(out_dir, EXCEPTIONS))
+    """Write matches and the exception queue, in no set row order.
+
+    Both are written at once, so tasks of one fill the cores that the other leaves idle.
+    """
+    with ThreadPoolExecutor(2) as pool:
+        writes = [
+            pool.submit(write_table, df, output_path(out_dir, name)) for name, df in ((MATCHES, matches), (EXCEPTIONS, exceptions))
+        ]
+    for write in writes:
+        write.result()
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -14,6 +14,8 @@ overturned results are withdrawn. The delivered ledgers are batch -1. A batch
 writes only its own folders and reads only earlier ones, so it may run again
 after a failure, and the stream's checkpoint tells which batches are done.
 
+``stage``, ``rows`` and ``slice`` hold what a batch works on, and nothing reads them later.
+
 :meth:`CorrectedResults.publish` writes what stands to ``<out>/matches`` and
 ``<out>/exceptions``.
 """
@@ -105,7 +107,7 @@ class CorrectedResults:
         every = self.ledgers.select(*ROW, F.lit(DELIVERED - 1).alias("batch")).unionByName(earlier.select(*ROW, "batch"))
         every = every.unionByName(new.withColumn("batch", F.lit(batch)))
         touched = self._write(touched_rows(every, new).withColumnRenamed("batch", "version"), "rows", batch)
-        # Versions of a touched record may carry references that are not; the log of versions has them all.
+        # A record's last version may have left the touched references, so look it up in the whole log.
         corrected = earlier.select(*RECORD, "batch").unionByName(new.select(*RECORD, F.lit(batch).alias("batch")))
         corrected = corrected.groupBy(*RECORD).agg(F.max("batch").alias("last"))
         current = touched.join(corrected, list(RECORD), "left").where(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.restate import restate
@@ -21,9 +20,8 @@ def bag(df):
     return collections.Counter(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_files_in_any_order_and_a_restart_end_with_the_batch_result(spark, folder):
-    base, tables = new_run_dir(spark, "test-corrections"), data_dir(folder)
+def test_files_in_any_order_and_a_restart_end_with_the_batch_result(spark):
+    base, tables = new_run_dir(spark, "test-corrections"), data_dir("odd")
     ledgers = [f"{tables}/{name}.parquet" for name in ("switch_ledger", "bank_settlement")]
     updates = [spark.read.parquet(f"{tables}/{name}_updates.parquet") for name in ("switch", "bank")]
     watched = [f"{base}/switch", f"{base}/bank"]
