@@ -17,7 +17,8 @@ def round_trip(spark, count, seed, rates):
     clean = inject.synthesize_ledger(spark, count, seed)
     lab = inject.generate_labelled(spark, clean, rates, seed)
     run = reconcile(lab.switch, lab.bank, as_of="2030-01-01")
-    metrics = score(lab.manifest, run.matches, run.exceptions)
+    # Read more than once below, and a few rows.
+    metrics = score(lab.manifest, run.matches, run.exceptions).cache()
     return lab, run, metrics
 
 
@@ -52,12 +53,13 @@ def test_synthetic_ledger_shape(spark):
     assert all(r["settlement_date"] == r["txn_time"].date() for r in rows)
 
 
-def test_same_seed_same_rows_whatever_the_partitioning(spark):
-    clean = inject.synthesize_ledger(spark, 2000, 1234)
-    a = inject.generate_labelled(spark, clean.repartition(1), seed=1234)
-    b = inject.generate_labelled(spark, clean.repartition(13), seed=1234)
-    for x, y in ((a.switch, b.switch), (a.bank, b.bank), (a.manifest, b.manifest)):
-        assert sorted(x.collect()) == sorted(y.collect())
+def test_damage_depends_on_neither_order_nor_partitioning(spark):
+    clean = spark.read.parquet(data_dir("odd") + "/clean_ledger.parquet")
+    rates = {R.DUPLICATE: 0.03, R.MISSING_IN_BANK: 0.0}
+    one = inject.generate_labelled(spark, clean.orderBy(F.desc("amount_minor")).coalesce(1), rates, 77)
+    many = inject.generate_labelled(spark, clean.repartition(11, "counterparty"), rates, 77)
+    for x, y in ((one.switch, many.switch), (one.bank, many.bank), (one.manifest, many.manifest)):
+        assert x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
 
 
 def test_assign_gives_exact_disjoint_quotas(spark):
@@ -69,23 +71,22 @@ def test_assign_gives_exact_disjoint_quotas(spark):
     assert got == {c: q for c, q in quotas.items() if q}
 
 
-@pytest.mark.parametrize("cls", R.DEFECT_CLASSES)
-def test_each_class_alone_is_found_exactly(spark, cls):
-    rates = {c: 0.0 for c in R.DEFECT_CLASSES} | {cls: 0.01}
-    lab, run, metrics = round_trip(spark, 100, 91, rates)
-    detections = run.matches.select("txn_id", "detected_class").unionByName(
-        run.exceptions.select("txn_id", "detected_class")
-    ).where(F.col("detected_class").isNotNull())
-    assert [r["detected_class"] for r in detections.collect()] == [cls]
-    assert verification_gate(metrics).first()["passes"] is True
+@pytest.mark.parametrize("absent", [R.MISSING_IN_SWITCH, R.DUPLICATE, R.REFERENCE_MANGLED])
+def test_all_classes_but_one_are_found_at_unequal_rates(spark, absent):
+    rates = {c: 0.004 * n for n, c in enumerate(R.DEFECT_CLASSES, 1)} | {absent: 0.0}
+    lab, run, metrics = round_trip(spark, 1500, len(absent), rates)
+    found = {r.defect_class: (r.expected, r.actual, r.true_positives) for r in metrics.collect()}
+    assert found == {c: (q, q, q) for c, q in lab.quotas.items() if c != absent}
+    gate = verification_gate(metrics).first()
+    assert gate["passes"] is True and gate["class_count"] == 6
 
 
-@pytest.mark.parametrize("seed", [7, 42, 2026])
-def test_default_rates_pass_the_gate(spark, seed):
-    lab, run, metrics = round_trip(spark, 100_000, seed, None)
+def test_a_large_ledger_passes_the_gate(spark):
+    lab, run, metrics = round_trip(spark, 130_000, 615, {R.REFERENCE_MANGLED: 0.02})
     gate = verification_gate(metrics).first()
     assert gate["passes"] is True and gate["class_count"] == 7
-    assert {r["defect_class"]: r["defect_count"] for r in lab.counts.collect()} == {c: 500 for c in R.DEFECT_CLASSES}
+    want = {c: 2600 if c == R.REFERENCE_MANGLED else 650 for c in R.DEFECT_CLASSES}
+    assert {r["defect_class"]: r["defect_count"] for r in lab.counts.collect()} == want
 
 
 def test_laws_of_each_damage(spark):
