@@ -175,9 +175,14 @@ def _is_match() -> F.Column:
     return (F.col("candidate_count") == 1) & (F.col("top.candidate_count") == 1)
 
 
+def sole_pairs(res: FuzzyResolution) -> DataFrame:
+    """Switch rows whose ``top`` candidate is their only one, and they its only one."""
+    return res.switch.where(_is_match())
+
+
 def fuzzy_matches(res: FuzzyResolution) -> DataFrame:
     """Pairs that are each other's only candidate, labelled REFERENCE_MANGLED."""
-    return res.switch.where(_is_match()).select(
+    return sole_pairs(res).select(
         *res.by,
         F.col("txn_id").alias("switch_txn_id"),
         F.col("top.txn_id").alias("bank_txn_id"),
@@ -196,9 +201,14 @@ def fuzzy_matches(res: FuzzyResolution) -> DataFrame:
     )
 
 
+def contested(res: FuzzyResolution) -> DataFrame:
+    """Switch rows that have candidates but no match."""
+    return res.switch.where((F.col("candidate_count") >= 1) & ~_is_match())
+
+
 def fuzzy_ambiguous(res: FuzzyResolution) -> DataFrame:
     """One AMBIGUOUS exception per switch record whose rank-1 pair is contested."""
-    return res.switch.where((F.col("candidate_count") >= 1) & ~_is_match()).select(
+    return contested(res).select(
         *res.by,
         "txn_id",
         F.col("record_id").alias("switch_record_id"),
@@ -234,9 +244,8 @@ def top_candidates(res: FuzzyResolution, most: int, rules: R.MatchRules = R.Matc
     )
     best = F.slice(F.array_sort(F.flatten(F.collect_list("listed"))), 1, most)
     ranked = spread.groupBy(*BLOCK).agg(best.alias("best"))
-    contested = _with_prefix(res.switch.where((F.col("candidate_count") >= 1) & ~_is_match()), rules)
     return (
-        contested.join(ranked, BLOCK)
+        _with_prefix(contested(res), rules).join(ranked, BLOCK)
         .select(F.col("record_id").alias("switch_record_id"), "candidate_count", F.posexplode("best").alias("at", "x"))
         .select(
             "switch_record_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch import streaming as stream
-from ledgermatch.operators import classify, duplicates, fuzzy, inject, repair, restate, scoring
+from ledgermatch.operators import classify, duplicates, fuzzy, inject, pairing, repair, restate, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
 from ledgermatch.plans import landings, reports, trials
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
@@ -35,6 +35,10 @@ REPORT_AS_OF = "2026-01-05"
 # Candidates listed for each contested record.
 TOP_CANDIDATES = 10
 
+# Draws per currency in the sample for auditors.
+AUDIT_HITS = 200
+AUDIT_SEED = 42
+
 SWITCH_TABLE = "switch_ledger"
 BANK_TABLE = "bank_settlement"
 MANIFEST_TABLE = "defect_manifest"
@@ -580,6 +584,21 @@ def match_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_rate_breaks(s, _run(spark, data_dir).matches)
 
 
+def contested_block_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested one-to-one partners for records with contested candidates."""
+    return pairing.suggest_pairs(_run(spark, data_dir).fuzzy)
+
+
+def funds_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that the switch has settled but the bank has not, per day and currency."""
+    return reports.funds_in_transit(_run(spark, data_dir), REPORT_AS_OF)
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches for auditors to check by hand, drawn at random by their money."""
+    return reports.audit_sample(reports.matched_rows(_run(spark, data_dir)), AUDIT_HITS, AUDIT_SEED)
+
+
 # Trials of the matching rules -----------------------------------------------------------------
 
 TRIED_PREFIX_LENGTHS = (8, 16, 32)

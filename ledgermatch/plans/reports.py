@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
-from ledgermatch.functions.expressions import counterparty_prefix, day_distance
+from ledgermatch.functions.expressions import counterparty_prefix, day_distance, seeded_hash
+from ledgermatch.operators.fuzzy import sole_pairs
 from ledgermatch.operators.keyed import MATCH_KEY, PAIR_KINDS, of_kind
+from ledgermatch.operators.running import running_total
 from ledgermatch.plans.reconcile import Reconciliation
 
 MATCHED = "MATCHED"
@@ -343,3 +345,78 @@ def match_rate_breaks(switch: DataFrame, matches: DataFrame) -> DataFrame:
         (F.col("x.m1") / F.col("x.n1")).alias("rate_from"),
         F.round("x.score", 6).alias("score"),
     )
+
+
+def funds_in_transit(run: Reconciliation, until: str) -> DataFrame:
+    """Payments per day and currency that the switch has settled but the bank has not.
+
+    Late ones are open from the switch's settlement day to the day before the
+    bank's, those missing in the bank from their day on. Days after ``until`` are
+    left out, as are payments that lack a date they need. First each day's changes
+    are added up; what follows grows with the days, not with the payments.
+    """
+    settled, opened = F.lower("status") == "settled", F.col("opened").isNotNull()
+    pairs = of_kind(run.keyed, *PAIR_KINDS).select(
+        F.col("s_status").alias("status"), F.col("s_currency").alias("currency"), F.col("s_amount_minor").alias("minor"),
+        F.col("s_settlement_date").alias("opened"), F.col("b_settlement_date").alias("closed"),
+    )
+    rescued = sole_pairs(run.fuzzy).select(
+        "status", "currency", F.col("amount_minor").alias("minor"), F.col("settlement_date").alias("opened"),
+        F.col("top.settlement_date").alias("closed"),
+    )
+    missing = run.fuzzy_residuals[0].select(
+        "status", "currency", F.col("amount_minor").alias("minor"), F.col("settlement_date").alias("opened"),
+        F.lit(None).cast("date").alias("closed"),
+    )
+    late = pairs.unionByName(rescued).where("closed > opened").withColumn("late", F.lit(1))
+    minor = F.coalesce("minor", F.lit(0))
+    open_and_close = F.array(
+        F.struct(F.col("opened").alias("day"), F.lit(1).alias("n"), minor.alias("minor")),
+        F.struct(F.col("closed").alias("day"), F.lit(-1).alias("n"), (-minor).alias("minor")),
+    )
+    changes = (
+        late.unionByName(missing.withColumn("late", F.lit(0))).where(settled & opened)
+        .select("currency", "late", F.explode(open_and_close).alias("x"))
+        .where(F.col("x.day") <= F.lit(until).cast("date"))
+        .groupBy("currency", F.col("x.day").alias("day"))
+        .agg(*[
+            F.sum(F.when(F.col("late") == is_late, F.col(f"x.{field}")).otherwise(0)).alias(f"{name}_{unit}")
+            for is_late, name in ((1, "late"), (0, "missing")) for field, unit in (("n", "rows"), ("minor", "minor"))
+        ])
+    )
+    days = Window.partitionBy("currency").orderBy("day")
+    totals = [F.sum(c).over(days).cast("bigint").alias(c) for c in ("late_rows", "late_minor", "missing_rows", "missing_minor")]
+    last = F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(until).cast("date")).alias("last")
+    return (
+        changes.select("currency", "day", last, *totals).where("late_rows + missing_rows > 0")
+        .withColumn("day", F.explode(F.sequence("day", "last"))).select("day", "currency", "late_rows", "late_minor", "missing_rows", "missing_minor")
+    )
+
+
+def matched_rows(run: Reconciliation) -> DataFrame:
+    """Both record ids, the switch row's currency and amount, and the reason of every match."""
+    exact = of_kind(run.keyed, MATCH_KEY).select(
+        F.col("s_record_id").alias("switch_record_id"), F.col("b_record_id").alias("bank_record_id"),
+        F.col("s_currency").alias("currency"), F.col("s_amount_minor").alias("amount_minor"), F.lit(R.EXACT_REASON).alias("match_reason"),
+    )
+    return exact.unionByName(sole_pairs(run.fuzzy).select(
+        F.col("record_id").alias("switch_record_id"), F.col("top.record_id").alias("bank_record_id"),
+        "currency", "amount_minor", F.lit(R.FUZZY_REASON).alias("match_reason"),
+    ))
+
+
+def audit_sample(matches: DataFrame, hits: int, seed: int) -> DataFrame:
+    """A random sample of matches for auditors, in which money decides how likely each is drawn.
+
+    ``matches`` are those of :func:`matched_rows`. Per currency, the positive amounts
+    are laid end to end in a random order, and ``hits`` marks are set at equal
+    distances from a random start. A match is drawn once for each mark on it, so one
+    as large as that distance is always in the sample.
+    """
+    money = matches.where("amount_minor > 0").withColumn("_amount", F.col("amount_minor").cast("decimal(20,0)"))
+    laid = running_total(money, "_amount", ["currency"], "switch_record_id", seed)
+    start = seeded_hash(seed, "start", F.coalesce("currency", F.lit(""))).cast("decimal(20,0)")
+    marks = [f"cast(({hits} * {upto} + _start % _total) div _total as bigint)" for upto in ("(_before + _amount)", "_before")]
+    return laid.withColumn("_start", start).withColumn("hits", F.expr(" - ".join(marks))).where("hits > 0").select(
+        "switch_record_id", "bank_record_id", "currency", "amount_minor", "match_reason", "hits"
+    )
