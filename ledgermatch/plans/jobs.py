@@ -14,12 +14,14 @@ identical exception queues.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch import streaming as stream
-from ledgermatch.operators import classify, duplicates, fuzzy, inject, pairing, repair, restate, scoring
+from ledgermatch.operators import classify, duplicates, fuzzy, inject, pairing, pseudonyms, repair, restate, scoring
 from ledgermatch.operators.keyed import PAIR_COLUMNS
 from ledgermatch.plans import landings, reports, trials
 from ledgermatch.plans.reconcile import Reconciliation, reconcile, run_summary
@@ -599,6 +601,28 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.audit_sample(reports.matched_rows(_run(spark, data_dir)), AUDIT_HITS, AUDIT_SEED)
 
 
+def counterparty_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different names under which the ledgers know one counterparty."""
+    pairs = _run(spark, data_dir, staged=False, pairs_only=True).exact_pairs
+    return reports.counterparty_directory(*_ledgers(spark, data_dir), pairs)
+
+
+def shareable_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both ledgers and the labels under pseudonyms, and return the ledgers' rows.
+
+    The key is new for each run and is kept nowhere. To get the same pseudonyms
+    again, call :mod:`ledgermatch.operators.pseudonyms` with a key of your own.
+    """
+    key, out = secrets.token_bytes(32), new_run_dir(spark, "shareable")
+    pseudonyms.hide_labels(_manifest(spark, data_dir), key).write.parquet(f"{out}/labels/{MANIFEST_TABLE}")
+    hidden = []
+    for name, ledger in zip((SWITCH_TABLE, BANK_TABLE), _ledgers(spark, data_dir)):
+        path = f"{out}/ledgers/{name}"
+        io.write_table(pseudonyms.hide_ledger(ledger, key), path)
+        hidden.append(read_ledger(spark, path))
+    return _both_sides(*hidden)
+
+
 # Trials of the matching rules -----------------------------------------------------------------
 
 TRIED_PREFIX_LENGTHS = (8, 16, 32)

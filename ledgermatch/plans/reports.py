@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import rules as R
 from ledgermatch.functions.expressions import counterparty_prefix, day_distance, seeded_hash
+from ledgermatch.operators.components import components
 from ledgermatch.operators.fuzzy import sole_pairs
 from ledgermatch.operators.keyed import MATCH_KEY, PAIR_KINDS, of_kind
 from ledgermatch.operators.running import running_total
@@ -420,3 +421,22 @@ def audit_sample(matches: DataFrame, hits: int, seed: int) -> DataFrame:
     return laid.withColumn("_start", start).withColumn("hits", F.expr(" - ".join(marks))).where("hits > 0").select(
         "switch_record_id", "bank_record_id", "currency", "amount_minor", "match_reason", "hits"
     )
+
+
+def counterparty_directory(switch: DataFrame, bank: DataFrame, exact_pairs: DataFrame) -> DataFrame:
+    """Every counterparty name of either ledger, with the first of all names of the same counterparty.
+
+    The two names of an exact pair are one counterparty's, and so are all names
+    that a chain of pairs connects. Names compare exactly; NULLs are left out.
+    Also counts the rows of each ledger that have the name.
+    """
+    names = exact_pairs.select(F.col("switch_counterparty").alias("a"), F.col("bank_counterparty").alias("b"))
+    counted = (
+        switch.select("counterparty", F.lit(1).alias("s"), F.lit(0).alias("b"))
+        .unionByName(bank.select("counterparty", F.lit(0).alias("s"), F.lit(1).alias("b")))
+        .where("counterparty is not null").groupBy("counterparty")
+        .agg(F.sum("s").alias("switch_rows"), F.sum("b").alias("bank_rows"))
+    )
+    return counted.join(components(names), F.col("counterparty") == F.col("node"), "left").select(
+        "counterparty", F.coalesce("component", "counterparty").alias("directory_name"), "switch_rows", "bank_rows"
+    )
