@@ -19,6 +19,7 @@ from hashlib import sha256
 import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -95,6 +96,7 @@ def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
             result = pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=rows.index)
             yield result.assign(doc_id=rows["doc_id"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    # As text, since a null among numbers would make them all floating.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -18,9 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermatch.llm.staging import TaskCounter, number_within, stage
+from ledgermatch.llm.staging import TaskCounter, number_within
 from ledgermatch.llm.tokens import encoder, text_blocks
+from ledgermatch.sources.staging import stage
 
 
 def _longest(lengths: list[int], most: int) -> int:
@@ -113,8 +115,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFra
                         at, piece = stop, piece + 1
                 yield counter.add(pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]))
 
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = stage(docs.select("doc_id", "text").mapInPandas(cut, columns + ", task int, seen long"), "pieces")
+    # Ids go as text, since a null among numbers would make them all floating.
+    columns = "doc_id string, piece int, start long, length long, ids_crc32 long"
+    docs = docs.select(F.col("doc_id").cast("string"), "text")
+    pieces = stage(docs.mapInPandas(cut, columns + ", task int, seen long"), "pieces")
     # At most one row for each length up to the capacity.
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, capacity))
@@ -131,4 +135,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFra
 
     numbered = number_within(pieces, "length", "number")
     numbered = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number")
-    return numbered.mapInPandas(place, columns + ", sequence_id long, offset long")
+    placed = numbered.mapInPandas(place, columns + ", sequence_id long, offset long")
+    return placed.withColumn("doc_id", F.col("doc_id").cast("long"))

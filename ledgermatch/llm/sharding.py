@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.staging import TaskCounter, number_within, stage
+from ledgermatch.llm.staging import TaskCounter, number_within
+from ledgermatch.sources.staging import stage
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:

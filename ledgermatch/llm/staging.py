@@ -1,4 +1,4 @@
-"""Intermediate tables on shared storage and numbering without a global sort."""
+"""Numbering without a global sort."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.session import new_run_dir
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared work folder and read it back.
-
-    Later jobs then neither recompute it nor depend on the executors that made it.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 class TaskCounter:
     """Numbers the rows of each group in the order one task sees them.

@@ -195,4 +195,7 @@ def score(docs: DataFrame, tagger: Tagger) -> DataFrame:
             result = pd.DataFrame(tag(rows["text"].fillna("").tolist(), weights, moves), columns=["score", "spans"])
             yield result.assign(doc_id=rows["doc_id"].to_numpy())
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, spans string")
+    # As text, since a null among numbers would make them all floating.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, score double, spans string"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))

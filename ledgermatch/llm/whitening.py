@@ -17,7 +17,8 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.staging import number_within, stage
+from ledgermatch.llm.staging import number_within
+from ledgermatch.sources.staging import stage
 
 BLOCK_ROWS = 2048
 # A component with a smaller share of the variance than this is rounding error.
