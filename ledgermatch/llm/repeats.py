@@ -274,35 +274,57 @@ def repeat_intervals(array: SuffixArray, shortest: int) -> Iterator[tuple[int, l
 
 
 def _repeated(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Removed spans among the strings of some whole groups."""
-    rows = rows.sort_values(["doc_id", "start"], ignore_index=True)
-    bodies = rows["body"].tolist()
-    # Only strings with a window that occurs twice need sorting.
-    hashes = [_window_hashes(b, length) for b in bodies]
-    owner = np.repeat(np.arange(len(bodies)), list(map(len, hashes)))
-    flat = np.concatenate(hashes)
-    order = np.argsort(flat)
-    equal = flat[order][1:] == flat[order][:-1]
-    needed = np.unique(owner[np.r_[order[1:][equal], order[:-1][equal]]])
-    if not len(needed):
-        return _merged(*(np.zeros(0, np.int64) for _ in range(3)))
-    array = SuffixArray([bodies[i] for i in needed], length)
-    doc, start = rows["doc_id"].to_numpy()[needed], rows["start"].to_numpy()[needed]
-    origin = start - np.r_[0, np.flatnonzero(np.diff(array.string)) + 1]
-    place, size = [], []
-    for n, places in repeat_intervals(array, length):
-        place += places
-        size += [n] * len(places)
-    place = np.array(place, np.int64)
-    own = array.string[place]
-    return _merged(doc[own], place + origin[own], place + origin[own] + np.array(size, np.int64))
-
-
-def _window_hashes(body: bytes, length: int) -> np.ndarray:
+    """Removed spans among the strings of some whole groups.
+
+    Later copies of a whole string go at once. Of the others, only the stretches
+    whose every window occurs twice need sorting.
+    """
+    rows = rows.iloc[np.lexsort((rows["start"].to_numpy(), rows["doc_id"].to_numpy()))]
+    bodies, doc, start = rows["body"].tolist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy().astype(np.int64)
+    sizes = np.fromiter(map(len, bodies), np.int64, len(bodies))
+    again = rows["body"].duplicated().to_numpy()
+    owners, starts, ends = [doc[again]], [start[again]], [(start + sizes)[again]]
+    doc, start, sizes = doc[~again], start[~again], sizes[~again]
+    text = b"".join(body for body, gone in zip(bodies, again) if not gone)
+    begins, lengths = _repeated_stretches(text, sizes, length)
+    if len(begins):
+        string = np.searchsorted(np.cumsum(sizes), begins, side="right")
+        array = SuffixArray([text[a : a + n] for a, n in zip(begins.tolist(), lengths.tolist())], length)
+        place, size = [], []
+        for n, places in repeat_intervals(array, length):
+            place += places
+            size += [n] * len(places)
+        own = array.string[np.array(place, np.int64)]
+        # From a place in the sorted text to one in the document.
+        shift = begins - (np.cumsum(lengths) - lengths) + (start - (np.cumsum(sizes) - sizes))[string]
+        first = np.array(place, np.int64) + shift[own]
+        owners.append(doc[string[own]])
+        starts.append(first)
+        ends.append(first + np.array(size, np.int64))
+    return _merged(*map(np.concatenate, (owners, starts, ends)))
+
+
+def _repeated_stretches(text: bytes, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the stretches of joined strings whose every window occurs at least twice."""
+    hashes = _window_hashes(text, length)
+    string = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.flatnonzero(string[: len(hashes)] == string[length - 1 :])
+    hashes = hashes[inside]
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    twice = np.zeros(len(hashes), bool)
+    twice[order[1:][equal]] = twice[order[:-1][equal]] = True
+    windows = inside[twice]
+    # Windows of two strings are never neighbours, as those across their border are left out.
+    new = np.flatnonzero(np.diff(windows, prepend=-2) > 1)
+    return windows[new], np.diff(np.r_[new, len(windows)]) + (length - 1)
+
+
+def _window_hashes(text: bytes, length: int) -> np.ndarray:
     """Hashes of all windows: of their first and last 64 bytes, which cover up to 128."""
     half = 1 << (length - 1).bit_length() - 1
-    h = _hashes(np.frombuffer(body, np.uint8), half)
-    n = len(body) - length + 1
+    h = _hashes(np.frombuffer(text, np.uint8), half)
+    n = len(text) - length + 1
     return h[:n] * np.uint64(BASE) + h[length - half :][:n]
 
 
@@ -330,11 +352,14 @@ def _search(length: int):
 
 
 def _in_chunks(rows: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
+    """Search whole groups, about a chunk of text at a time. ``rows`` are sorted by key."""
     if len(rows):
-        sizes = rows.groupby("key", sort=False)["body"].transform(lambda b: b.map(len).sum() / len(b))
-        chunk = (sizes.cumsum() // CHUNK).groupby(rows["key"], sort=False).transform("first")
-        for _, part in rows.groupby(chunk):
-            yield _repeated(part, length)
+        keys = rows["key"].to_numpy()
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        before = np.cumsum(np.r_[0, np.fromiter(map(len, rows["body"]), np.int64, len(rows))])[first]
+        cuts = first[np.flatnonzero(np.diff(before // CHUNK, prepend=-1))]
+        for a, b in zip(cuts, [*cuts[1:], len(rows)]):
+            yield _repeated(rows.iloc[a:b], length)
 
 
 def removed_spans(docs: DataFrame, length: int) -> DataFrame:
