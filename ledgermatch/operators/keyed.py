@@ -62,12 +62,6 @@ def key_groups(ledger: DataFrame, columns: list[str] | None = None, by: Sequence
     return ledger.groupBy(*by, "utr").agg(*aggs)
 
 
-def merge_groups(before: DataFrame, added: DataFrame) -> DataFrame:
-    """The groups of two sets of rows as if they had been grouped together."""
-    aggs = [F.sum("n").alias("n"), *[F.min(c).alias(c) for c in [*REPRESENTATIVE_COLUMNS, "rest"]]]
-    return before.unionByName(added).groupBy("utr").agg(*aggs)
-
-
 def _prefixed(groups: DataFrame, prefix: str, by: Sequence[str]) -> DataFrame:
     rest = groups.schema["rest"].dataType.names
     return groups.select(

@@ -104,6 +104,17 @@ def test_late_copy_makes_a_match_a_duplicate(spark):
     assert [r["exception_class"] for r in daily.exceptions(spark, last).collect()] == [R.DUPLICATE]
 
 
+def test_landing_writes_only_what_it_changes(spark):
+    pair = lambda n: ([row(f"S-{n}", n, f"U{n}", amount=n)], [row(f"B-{n}", n, f"U{n}", amount=n)])
+    daily, last = landed(spark, [pair(1), pair(2), ([], [row("B-1-DUP", 1, "U1", amount=1)])])
+    written = spark.read.parquet(f"{daily.root}/matches").select(F.dayofmonth("landed_on"), "switch_record_id")
+    assert bag(written) == {(1, "S-1"): 1, (2, "S-2"): 1}
+    standing = [{r["switch_record_id"] for r in daily.matches(spark, f"2024-01-0{n}").collect()} for n in (1, 2, 3)]
+    assert standing == [{"S-1"}, {"S-1", "S-2"}, {"S-2"}]
+    sizes = {r["landed_on"].day: (r["match_rows"], r["exception_rows"]) for r in daily.landing_summary(spark).collect()}
+    assert sizes == {1: (1, 0), 2: (2, 0), 3: (1, 1)}
+
+
 def test_landing_again_replaces_what_it_wrote(spark):
     daily, last = landed(spark, [([row("S-1", 1, "U1")], [row("B-1", 1, "U1")])])
     daily.land(spark, last, ledger(spark, []), ledger(spark, []), None)
